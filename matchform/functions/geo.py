@@ -1,120 +1,76 @@
-"""Distances on the WGS-84 ellipsoid, as native Spark expressions.
+"""Distances on the WGS-84 ellipsoid.
 
-Vincenty's inverse method (1975) is iterated a fixed number of times, one
-projection per iteration, so the whole computation stays in the JVM. For
-points that are not nearly antipodal it converges to well under a millimetre
-within a handful of iterations.
+Vincenty's inverse method (1975), vectorised with numpy inside an Arrow-batched
+pandas UDF and iterated until every pair in the batch has converged. It is
+applied to the city-pair table, which the coordinate table bounds, never to
+fact rows; fact rows look distances up by a join.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+# Ship this module's code with the task, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# WGS-84 semi-major axis (m) and flattening; statute mile in metres.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 METERS_PER_MILE = 1609.344
 
 
-def _lit(x: float) -> Column:
-    return F.lit(float(x))
+def vincenty_miles(lat1, lon1, lat2, lon2, tol: float = 1e-12, max_iter: int = 200) -> np.ndarray:
+    """Ellipsoidal distance in statute miles for arrays of points in degrees (NaN stays NaN)."""
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    lat1, lon1, lat2, lon2 = (np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2))
+    big_l = np.radians(lon2 - lon1)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_iter):
+            sin_lam, cos_lam = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
+            cs = su1 * su2 + cu1 * cu2 * cos_lam
+            sig = np.arctan2(ss, cs)
+            sa = np.where(ss != 0, cu1 * cu2 * sin_lam / np.where(ss != 0, ss, 1.0), 0.0)
+            c2a = 1 - sa**2
+            c2sm = np.where(c2a != 0, cs - 2 * su1 * su2 / np.where(c2a != 0, c2a, 1.0), 0.0)
+            c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+            prev = lam
+            lam = big_l + (1 - c) * f * sa * (sig + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm**2)))
+            if np.all(~(np.abs(lam - prev) > tol)):
+                break
+        usq = c2a * (a**2 - b**2) / b**2
+        big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+        big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+        dsig = big_b * ss * (
+            c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm**2) - big_b / 6 * c2sm * (-3 + 4 * ss**2) * (-3 + 4 * c2sm**2))
+        )
+        meters = b * big_a * (sig - dsig)
+    same = (lat1 == lat2) & (lon1 == lon2)
+    return np.where(same, 0.0, meters / METERS_PER_MILE)
 
 
-def add_geodesic_miles(
-    df: DataFrame,
-    lat1: str,
-    lon1: str,
-    lat2: str,
-    lon2: str,
-    out: str,
-    iterations: int = 20,
-) -> DataFrame:
-    """Add column ``out``: ellipsoidal distance in statute miles between two points (degrees).
+@pandas_udf("double")
+def _geodesic_miles_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    return pd.Series(vincenty_miles(lat1, lon1, lat2, lon2))
 
-    Identical points give 0; a NULL coordinate gives NULL.
-    """
-    f = WGS84_F
-    p = "__vin_"
-    df = df.withColumns(
-        {
-            p + "L": F.radians(F.col(lon2) - F.col(lon1)),
-            p + "u1": F.atan(_lit(1 - f) * F.tan(F.radians(F.col(lat1)))),
-            p + "u2": F.atan(_lit(1 - f) * F.tan(F.radians(F.col(lat2)))),
-        }
-    )
-    df = df.withColumns(
-        {
-            p + "su1": F.sin(F.col(p + "u1")),
-            p + "cu1": F.cos(F.col(p + "u1")),
-            p + "su2": F.sin(F.col(p + "u2")),
-            p + "cu2": F.cos(F.col(p + "u2")),
-            p + "lam": F.col(p + "L"),
-        }
-    )
-    su1, cu1, su2, cu2 = (F.col(p + n) for n in ("su1", "cu1", "su2", "cu2"))
 
-    def terms(lam: Column) -> dict[str, Column]:
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt(
-            F.pow(cu2 * sin_lam, 2) + F.pow(cu1 * su2 - su1 * cu2 * cos_lam, 2)
-        )
-        cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
-        return {"sin_lam": sin_lam, "sin_sigma": sin_sigma, "cos_sigma": cos_sigma}
+def geodesic_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Ellipsoidal miles between two points given in degrees; NULL when a coordinate is NULL."""
+    return _geodesic_miles_udf(lat1, lon1, lat2, lon2)
 
-    def step(df: DataFrame) -> DataFrame:
-        lam = F.col(p + "lam")
-        t = terms(lam)
-        df = df.withColumns(
-            {
-                p + "ss": t["sin_sigma"],
-                p + "cs": t["cos_sigma"],
-                p + "sl": t["sin_lam"],
-            }
-        )
-        ss, cs, sl = F.col(p + "ss"), F.col(p + "cs"), F.col(p + "sl")
-        sigma = F.atan2(ss, cs)
-        sin_alpha = F.when(ss != 0, cu1 * cu2 * sl / ss).otherwise(_lit(0.0))
-        df = df.withColumns({p + "sig": sigma, p + "sa": sin_alpha})
-        sig, sa = F.col(p + "sig"), F.col(p + "sa")
-        cos2_alpha = _lit(1.0) - sa * sa
-        df = df.withColumn(p + "c2a", cos2_alpha)
-        c2a = F.col(p + "c2a")
-        cos_2sm = F.when(c2a != 0, cs - _lit(2.0) * su1 * su2 / c2a).otherwise(_lit(0.0))
-        df = df.withColumn(p + "c2sm", cos_2sm)
-        c2sm = F.col(p + "c2sm")
-        big_c = _lit(f / 16.0) * c2a * (_lit(4.0) + _lit(f) * (_lit(4.0) - _lit(3.0) * c2a))
-        new_lam = F.col(p + "L") + (_lit(1.0) - big_c) * _lit(f) * sa * (
-            sig + big_c * ss * (c2sm + big_c * cs * (_lit(-1.0) + _lit(2.0) * c2sm * c2sm))
-        )
-        return df.withColumn(p + "lam", new_lam)
 
-    for _ in range(iterations):
-        df = step(df)
-    # Final geometry from the converged longitude difference.
-    df = step(df)
-    ss, cs = F.col(p + "ss"), F.col(p + "cs")
-    sig, c2a, c2sm = F.col(p + "sig"), F.col(p + "c2a"), F.col(p + "c2sm")
-    u_sq = c2a * _lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
-    df = df.withColumn(p + "usq", u_sq)
-    usq = F.col(p + "usq")
-    big_a = _lit(1.0) + usq / _lit(16384.0) * (
-        _lit(4096.0) + usq * (_lit(-768.0) + usq * (_lit(320.0) - _lit(175.0) * usq))
-    )
-    big_b = usq / _lit(1024.0) * (
-        _lit(256.0) + usq * (_lit(-128.0) + usq * (_lit(74.0) - _lit(47.0) * usq))
-    )
-    df = df.withColumns({p + "A": big_a, p + "B": big_b})
-    a_, b_ = F.col(p + "A"), F.col(p + "B")
-    delta_sigma = b_ * ss * (
-        c2sm
-        + b_ / _lit(4.0) * (
-            cs * (_lit(-1.0) + _lit(2.0) * c2sm * c2sm)
-            - b_ / _lit(6.0) * c2sm * (_lit(-3.0) + _lit(4.0) * ss * ss) * (_lit(-3.0) + _lit(4.0) * c2sm * c2sm)
-        )
-    )
-    meters = _lit(WGS84_B) * a_ * (sig - delta_sigma)
-    same = (F.col(lat1) == F.col(lat2)) & (F.col(lon1) == F.col(lon2))
-    miles = F.when(same, _lit(0.0)).otherwise(meters / _lit(METERS_PER_MILE))
-    df = df.withColumn(out, miles)
-    return df.drop(*[c for c in df.columns if c.startswith(p)])
+def add_geodesic_miles(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, out: str) -> DataFrame:
+    """Add column ``out`` with the ellipsoidal miles between (lat1, lon1) and (lat2, lon2)."""
+    return df.withColumn(out, geodesic_miles(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))

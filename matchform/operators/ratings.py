@@ -54,6 +54,8 @@ def game_sides(team_game: DataFrame) -> DataFrame:
 
     The home side is the row flagged ``is_home_game`` (or, failing that, the
     smaller team id); ``home_won`` is 1 only if that row has ``game_won`` = 1.
+    ``played`` is false for scheduled games (no result yet): they read ratings
+    but do not change them.
     """
     order = F.struct((~F.coalesce(F.col("is_home_game"), F.lit(False))).cast("int"), F.col("team_id"))
     return (
@@ -70,6 +72,7 @@ def game_sides(team_game: DataFrame) -> DataFrame:
         .select(
             "game_id", "season", "date", "home_id", "away_id",
             F.when(F.col("_home_result") == 1, F.lit(1.0)).otherwise(F.lit(0.0)).alias("home_won"),
+            F.col("_home_result").isNotNull().alias("played"),
         )
     )
 
@@ -118,11 +121,14 @@ def _fold_pre_game(k: float, initial: float):
         overall: dict[int, float] = {}
         by_season: dict[tuple[int, int], float] = {}
         rows = []
-        for g, s, h, a, won in zip(pdf["game_id"], pdf["season"], pdf["home_id"], pdf["away_id"], pdf["home_won"]):
+        cols = (pdf["game_id"], pdf["season"], pdf["home_id"], pdf["away_id"], pdf["home_won"], pdf["played"])
+        for g, s, h, a, won, played in zip(*cols):
             rh, ra = overall.get(h, initial), overall.get(a, initial)
             sh, sa = by_season.get((s, h), initial), by_season.get((s, a), initial)
             rows.append((g, h, rh, ra, sh, sa))
             rows.append((g, a, ra, rh, sa, sh))
+            if not played:
+                continue
             d = k * (won - _expected(rh, ra))
             overall[h], overall[a] = rh + d, ra - d
             ds = k * (won - _expected(sh, sa))
@@ -231,7 +237,7 @@ def fold_ratings_forward(
     state = state.select(*[f.name for f in _STATE_SCHEMA.fields])
     pools = team_pools(games.select(F.col("home_id").alias("a"), F.col("away_id").alias("b")))
     pooled_games = _with_pool(games, pools)
-    pooled_seed = state.join(pools, "team_id")
+    pooled_seed = state.join(pools.toDF("team_id", "pool"), "team_id")
     updated = (
         pooled_games.groupBy("pool")
         .cogroup(pooled_seed.groupBy("pool"))
@@ -274,7 +280,7 @@ class RatingStore:
     def update(self, team_game: DataFrame, through=None) -> DataFrame:
         """Fold the games after the stored date (up to ``through`` if given) and save the state."""
         state, last = self.latest()
-        games = game_sides(team_game)
+        games = game_sides(team_game).where(F.col("played"))
         if last is not None:
             games = games.where(F.col("date") > F.lit(last))
         if through is not None:
