@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's code with the task, so executors need no installed package.
@@ -61,7 +62,7 @@ def vincenty_miles(lat1, lon1, lat2, lon2, tol: float = 1e-12, max_iter: int = 2
     return np.where(same, 0.0, meters / METERS_PER_MILE)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _geodesic_miles_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
     return pd.Series(vincenty_miles(lat1, lon1, lat2, lon2))
 

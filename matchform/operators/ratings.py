@@ -77,12 +77,13 @@ def game_sides(team_game: DataFrame) -> DataFrame:
     )
 
 
-def team_pools(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def team_pools(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (a, b) team pairs.
 
     Returns (team_id, pool), pool being the smallest team id of the component.
     Min-label propagation: each round every team takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes. Only distinct
+    itself and its neighbours; rounds stop when no label changes, which takes as
+    many rounds as the widest component's diameter. Only distinct
     pairs travel, and each round's labels are checkpointed to bound lineage.
     """
     pairs = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where(
@@ -92,7 +93,7 @@ def team_pools(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     both = materialize(both)
     labels = both.select(F.col("a").alias("team_id")).distinct().withColumn("pool", F.col("team_id"))
     labels = materialize(labels)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("team_id", "b"), "b").select(
             F.col("a").alias("team_id"), F.col("pool")
         )

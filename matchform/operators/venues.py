@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.geo import add_geodesic_miles
+from matchform.session import broadcast_if_small
 
 
 def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace whole-value city aliases in ``column``; other values pass through.
 
-    The alias table is a small fixed lookup, so it is broadcast.
+    The alias table is a small fixed lookup, broadcast when its size allows.
     """
-    lookup = F.broadcast(aliases.select(F.col("alias").alias("_alias"), F.col("city").alias("_alias_city")))
+    lookup = broadcast_if_small(aliases.select(F.col("alias").alias("_alias"), F.col("city").alias("_alias_city")))
     joined = df.join(lookup, df[column] == lookup["_alias"], "left")
     return joined.withColumn(column, F.coalesce(F.col("_alias_city"), F.col(column))).drop("_alias", "_alias_city")
 
@@ -70,7 +71,7 @@ def add_travel_distance(venues: DataFrame, coords: DataFrame) -> DataFrame:
     0 when both cities are equal; NULL on the first game of a season or when
     either city is unknown or lacks coordinates. Distances come from the
     city-pair table, which is bounded by the square of the coordinate table
-    and broadcast.
+    and broadcast when its size allows.
     """
     w = Window.partitionBy("team_id", "season").orderBy("date", "game_id")
     with_prev = venues.withColumn("_prev_city", F.lag("game_city").over(w))
@@ -80,11 +81,11 @@ def add_travel_distance(venues: DataFrame, coords: DataFrame) -> DataFrame:
         F.col("city_a").alias("_c1"), F.col("city_b").alias("_c2"), F.col("miles_rounded").alias("_miles")
     ).union(dist.select(F.col("city_b"), F.col("city_a"), F.col("miles_rounded")))
     joined = with_prev.join(
-        F.broadcast(both_ways),
+        broadcast_if_small(both_ways),
         (F.col("_prev_city") == F.col("_c1")) & (F.col("game_city") == F.col("_c2")),
         "left",
     )
-    joined = joined.join(F.broadcast(known), F.col("game_city") == F.col("_known"), "left")
+    joined = joined.join(broadcast_if_small(known), F.col("game_city") == F.col("_known"), "left")
     same = (F.col("_prev_city") == F.col("game_city")) & F.col("_known").isNotNull()
     return joined.withColumn(
         "travel_distance", F.when(same, F.lit(0)).otherwise(F.col("_miles")).cast("int")
@@ -94,5 +95,5 @@ def add_travel_distance(venues: DataFrame, coords: DataFrame) -> DataFrame:
 def unmapped_venues(games: DataFrame, aliases: DataFrame, coords: DataFrame) -> DataFrame:
     """Game cities (after aliasing) without coordinates, with the number of games at each."""
     cities = game_cities(games, aliases).where(F.col("game_city").isNotNull())
-    missing = cities.join(F.broadcast(coords.select(F.col("city").alias("game_city"))), "game_city", "left_anti")
+    missing = cities.join(broadcast_if_small(coords.select(F.col("city").alias("game_city"))), "game_city", "left_anti")
     return missing.groupBy(F.col("game_city").alias("city")).agg(F.count(F.lit(1)).alias("games"))

@@ -90,3 +90,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest dimension table (in rows) that joins ship whole to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger table is returned
+    unmarked, so the join falls back to a shuffle (sort-merge) join.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
