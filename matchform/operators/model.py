@@ -192,9 +192,21 @@ def labelled(df: DataFrame, label: str = "home_team_won") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
+# Training rows per partition of a fitting input. Tree learning runs a few small
+# jobs per tree level, so a small table in many partitions only adds task overhead.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_input(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in as many partitions as its size calls for (one per 200,000 rows)."""
+    data = materialize(df)
+    parts = max(1, -(-data.count() // ROWS_PER_FIT_PARTITION))
+    return materialize(data.coalesce(parts)) if parts < data.rdd.getNumPartitions() else data
+
+
 def train_model(train: DataFrame, params: dict | None = None, features: list[str] = MODEL_FEATURES) -> PipelineModel:
     """Fit imputation, assembly and the classifier on the train split only."""
-    data = materialize(labelled(train))
+    data = fit_input(labelled(train))
     return Pipeline(stages=feature_stages(data, features) + [gbt(params)]).fit(data)
 
 
@@ -215,14 +227,18 @@ def grid_candidates(grid: dict | None = None) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
 
 
-def tune(train_with_folds: DataFrame, grid: dict | None = None, parallelism: int = 4, features: list[str] = MODEL_FEATURES):
+def tune(train_with_folds: DataFrame, grid: dict | None = None, parallelism: int | None = None, features: list[str] = MODEL_FEATURES):
     """Cross-validated accuracy of every grid candidate over the given folds; refit of the best.
 
     Returns (one row per candidate with ``cv_accuracy`` and ``best``, refit model, best settings).
-    Imputation means come from the whole train split.
+    Imputation means come from the whole train split. The fits are independent,
+    so ``parallelism`` of them run at once, each as its own chain of small Spark
+    jobs. Tree learning on a table of games waits on job scheduling more than
+    on cores, so the default runs four fits per core of the cluster.
     """
     spark = train_with_folds.sparkSession
-    data = materialize(labelled(train_with_folds))
+    parallelism = parallelism or 4 * max(1, spark.sparkContext.defaultParallelism)
+    data = fit_input(labelled(train_with_folds))
     candidates = grid_candidates(grid)
     est = gbt()
     maps = []
@@ -231,7 +247,7 @@ def tune(train_with_folds: DataFrame, grid: dict | None = None, parallelism: int
         maps.append({est.maxIter: g.getMaxIter(), est.maxDepth: g.getMaxDepth(), est.stepSize: g.getStepSize(),
                      est.subsamplingRate: g.getSubsamplingRate(), est.featureSubsetStrategy: g.getFeatureSubsetStrategy()})
     pipe_features = feature_stages(data, features)
-    prepared = materialize(Pipeline(stages=pipe_features).fit(data).transform(data).select("features", "label", "fold"))
+    prepared = fit_input(Pipeline(stages=pipe_features).fit(data).transform(data).select("features", "label", "fold"))
     cv = CrossValidator(
         estimator=est, estimatorParamMaps=maps,
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),

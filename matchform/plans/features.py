@@ -34,9 +34,12 @@ def team_game_rows(spark: SparkSession, data_dir: str, keep: bool = True) -> Dat
     return materialize(tg) if keep else tg
 
 
-def team_feature_rows(spark: SparkSession, data_dir: str, elo_mode: str = "per_game") -> DataFrame:
+def team_feature_rows(
+    spark: SparkSession, data_dir: str, elo_mode: str = "per_game", team_game: DataFrame | None = None
+) -> DataFrame:
+    """Team-game rows with every per-team feature; ``team_game`` reuses rows the caller holds."""
     ds = DataSet(spark, data_dir)
-    tg = team_game_rows(spark, data_dir)
+    tg = team_game if team_game is not None else team_game_rows(spark, data_dir)
     return matchup.build_team_features(tg, ds.games, ds.city_aliases, ds.city_coords, elo_mode)
 
 
@@ -164,10 +167,14 @@ def team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_feature_rows(spark, data_dir)
 
 
+def paired_rows(team_game: DataFrame) -> DataFrame:
+    """Home and away team-game rows side by side, one row per game with one of each."""
+    return matchup.pair_sides(team_game, ["date", "season"])
+
+
 def pair_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per played game with both sides' team rows and the home-win label."""
-    tg = team_game_rows(spark, data_dir, keep=False)
-    paired = matchup.pair_sides(tg, ["date", "season"])
+    paired = paired_rows(team_game_rows(spark, data_dir, keep=False))
     return paired.select(
         "game_id", "date", "season", "home_team_id", "away_team_id", "home_team_name", "away_team_name",
         "home_team_points", "away_team_points", "home_absent_players", "away_absent_players", "home_team_won",

@@ -40,9 +40,14 @@ def model_filename(as_of) -> str:
 # --- split and folds -------------------------------------------------------------------------
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paired game with its label and split, checkpointed."""
-    paired = fp.pair_sides(spark, data_dir).select("game_id", "date", "home_team_won")
+def split_rows(spark: SparkSession, data_dir: str, team_game: DataFrame | None = None) -> DataFrame:
+    """Every paired game with its label and split, checkpointed.
+
+    ``team_game`` passes team-game rows the caller already holds, so that the
+    player-to-team chain is not computed a second time.
+    """
+    tg = team_game if team_game is not None else fp.team_game_rows(spark, data_dir, keep=False)
+    paired = fp.paired_rows(tg).select("game_id", "date", "home_team_won")
     return materialize(model.chronological_split(paired))
 
 
@@ -56,8 +61,8 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.split_summary(split_rows(spark, data_dir))
 
 
-def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = split_rows(spark, data_dir).where(F.col("split") == "train")
+def fold_rows(spark: SparkSession, data_dir: str, team_game: DataFrame | None = None) -> DataFrame:
+    train = split_rows(spark, data_dir, team_game).where(F.col("split") == "train")
     return model.stratified_folds(train)
 
 
@@ -69,14 +74,14 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the Elo baseline score ------------------------------------------------------------------
 
 
-def elo_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_scored(spark: SparkSession, data_dir: str, team_game: DataFrame | None = None) -> DataFrame:
     """Validation and test games scored by the pre-game Elo expectation of a home win."""
-    tg = fp.team_game_rows(spark, data_dir)
+    tg = team_game if team_game is not None else fp.team_game_rows(spark, data_dir)
     rated = tg.select("game_id", "team_id", "is_home_game", "game_won").join(
         ratings.elo_pre_game(tg).select("game_id", "team_id", "team_elo"), ["game_id", "team_id"], "left"
     )
     paired = matchup.pair_sides(rated)
-    splits = split_rows(spark, data_dir).where(F.col("split") != "train").select("game_id", "split", "home_team_won")
+    splits = split_rows(spark, data_dir, tg).where(F.col("split") != "train").select("game_id", "split", "home_team_won")
     scored = paired.select("game_id", elo_expected(F.col("home_team_elo"), F.col("away_team_elo")).alias("score"))
     out = splits.join(scored, "game_id")
     return out.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
@@ -95,10 +100,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- training --------------------------------------------------------------------------------
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, team_game: DataFrame | None = None) -> DataFrame:
     """Matchup features with label and split, checkpointed."""
-    features = fp.matchup_features(spark, data_dir)
-    splits = split_rows(spark, data_dir).select("game_id", "split")
+    tg = team_game if team_game is not None else fp.team_game_rows(spark, data_dir)
+    features = matchup.matchup_features(fp.team_feature_rows(spark, data_dir, team_game=tg))
+    splits = split_rows(spark, data_dir, tg).select("game_id", "split")
     return materialize(features.join(splits, "game_id"))
 
 
@@ -121,8 +127,9 @@ def train_outcome_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def tune_outcome_model(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Grid search by three-fold cross-validated accuracy; the best candidate is refit on train."""
-    table = training_table(spark, data_dir)
-    folds = fold_rows(spark, data_dir).select("game_id", "fold")
+    tg = fp.team_game_rows(spark, data_dir)
+    table = training_table(spark, data_dir, tg)
+    folds = fold_rows(spark, data_dir, tg).select("game_id", "fold")
     train = table.where(F.col("split") == "train").join(folds, "game_id")
     result, _, _, _ = model.tune(train, grid)
     return result
@@ -154,8 +161,9 @@ def model_run_log(
 ) -> DataFrame:
     """Tune, refit and evaluate the classifier, then append the run to the run log."""
     as_of = _date(as_of)
-    table = training_table(spark, data_dir)
-    folds = fold_rows(spark, data_dir).select("game_id", "fold")
+    tg = fp.team_game_rows(spark, data_dir)
+    table = training_table(spark, data_dir, tg)
+    folds = fold_rows(spark, data_dir, tg).select("game_id", "fold")
     train = table.where(F.col("split") == "train")
     _, best_model, best, best_cv = model.tune(train.join(folds, "game_id"), grid)
     root = work_dir(spark, "models")
@@ -178,8 +186,9 @@ def model_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, log_p
     page has a reference line, and reads the whole log back in long form.
     """
     as_of = _date(as_of)
-    scored = elo_scored(spark, data_dir).withColumnRenamed("score", "probability")
-    n_train = split_rows(spark, data_dir).where(F.col("split") == "train").count()
+    tg = fp.team_game_rows(spark, data_dir)
+    scored = elo_scored(spark, data_dir, tg).withColumnRenamed("score", "probability")
+    n_train = split_rows(spark, data_dir, tg).where(F.col("split") == "train").count()
     row = {
         "model_name": "elo_baseline", "date_trained": as_of, "best_params": "{}", "best_cv_accuracy": None,
         "model_filename": None, "n_games": n_train, **_metric_row(scored),
@@ -204,16 +213,23 @@ def runs_long(log: DataFrame) -> DataFrame:
 
 
 def upcoming_inputs(spark: SparkSession, data_dir: str, as_of):
+    """The data set, the schedule, and player-game and team-game rows, each checkpointed once.
+
+    Player-game rows feed both the team roll-up and the injured players'
+    latest importance, so they are computed once.
+    """
     ds = DataSet(spark, data_dir)
     schedule = sched.upcoming_schedule(ds.games, as_of)
-    pg = fp.player_game_rows(spark, data_dir)
+    pg = materialize(fp.player_game_rows(spark, data_dir))
     tg = materialize(rollup.aggregate_team_game(pg))
     return ds, schedule, pg, tg
 
 
-def upcoming_feature_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+def upcoming_feature_rows(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, inputs=None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(schedule, upcoming matchup features, team features over history plus schedule)."""
-    ds, schedule, pg, tg = upcoming_inputs(spark, data_dir, as_of)
+    ds, schedule, pg, tg = inputs or upcoming_inputs(spark, data_dir, as_of)
     sides = sched.resolve_team_ids(sched.schedule_sides(schedule), tg)
     load = sched.injured_team_load(ds.active_players, ds.player_injuries, pg)
     placeholders = sched.placeholder_team_rows(sides, load)
@@ -230,10 +246,11 @@ def upcoming_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def _scored_upcoming(spark: SparkSession, data_dir: str, as_of, model_path: str | None):
-    schedule, paired, tf = upcoming_feature_rows(spark, data_dir, as_of)
+    inputs = upcoming_inputs(spark, data_dir, as_of)
+    schedule, paired, tf = upcoming_feature_rows(spark, data_dir, as_of, inputs)
     if model_path is None:
         root = work_dir(spark, "models")
-        loaded = fit_and_store(training_table(spark, data_dir), root, as_of)
+        loaded = fit_and_store(training_table(spark, data_dir, inputs[3]), root, as_of)
     else:
         loaded = PipelineModel.load(model_path)
     scored = model.score(loaded, paired).select("game_id", "probability", "prediction")
