@@ -27,8 +27,12 @@ _ADVANCED_KEEP = ["game_id", "team_id", "game_postseason"] + ADVANCED_METRICS
 
 
 def distinct_advanced(adv: DataFrame) -> DataFrame:
-    """One row per advanced-stat id (a repeated id is a repeated delivery); NaN metrics as NULL."""
-    return nan_doubles_to_null(adv.dropDuplicates(["id"]), ADVANCED_METRICS)
+    """One row per advanced-stat id (a repeated id is a repeated delivery); NaN metrics as NULL.
+
+    Copies share their player, so keying on (player_id, id) removes the same
+    rows while letting a partitioning by player serve the de-duplication.
+    """
+    return nan_doubles_to_null(adv.dropDuplicates(["player_id", "id"]), ADVANCED_METRICS)
 
 
 def join_advanced(lines: DataFrame, adv: DataFrame) -> DataFrame:
@@ -83,16 +87,20 @@ def build_player_game(box: DataFrame, adv: DataFrame, absence_threshold: float =
     metrics NULL -> 0 on zero-minute rows.
 
     ``joined_ids`` records whether the advanced row supplied both ids, which the
-    absence impact needs. Per-player windows share one shuffle on ``player_id``.
+    absence impact needs.
+
+    Both inputs are hashed by ``player_id`` once; the de-duplication, the join
+    (whose keys include the player) and every per-player window then run on
+    that partitioning without another shuffle. The game id recovery shuffles
+    by game (date and both teams), which the team roll-up reuses.
     """
-    lines = with_minutes(distinct_lines(box))
-    joined = join_advanced(lines, distinct_advanced(adv))
+    lines = with_minutes(distinct_lines(box.repartition("player_id")))
+    joined = join_advanced(lines, distinct_advanced(adv.repartition("player_id")))
     joined = joined.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in SHOOTING_PERCENTAGES})
     joined = joined.withColumn(
         "joined_ids", F.col("game_id").isNotNull() & F.col("team_id").isNotNull()
     )
-    by_player = joined.repartition("player_id")
-    flagged = flag_absences(by_player, absence_threshold)
+    flagged = flag_absences(joined, absence_threshold)
     kept = flagged.where(F.col("is_absent") | (F.col("minutes") != 0))
     formed = trailing_mean_columns(kept, "player_id", FORM_COLUMNS, order=("date", "game_id"))
     formed = formed.withColumn("player_importance", importance(formed))

@@ -45,6 +45,10 @@ ROLLED_COLUMNS = (
 )
 
 
+# The columns that identify a game in box-score rows.
+GAME_KEYS = ["date", "home_team_id", "visitor_team_id"]
+
+
 def _zero_if_null(c):
     return F.coalesce(c, F.lit(0))
 
@@ -64,6 +68,10 @@ def aggregate_team_game(player_game: DataFrame) -> DataFrame:
     crowded game never reaches one task whole. The postseason flag is settled
     per game across both teams' rows.
 
+    A game id belongs to one (date, home team, visitor team), so grouping on
+    those too changes no group, and the roll-up and the per-game window reuse
+    the partitioning of the game id recovery instead of shuffling twice more.
+
     The same pass also yields ``team_absent_impact``: the summed importance of
     absentees whose advanced row supplied both ids (see
     :func:`matchform.operators.players.absence_impact`).
@@ -71,9 +79,7 @@ def aggregate_team_game(player_game: DataFrame) -> DataFrame:
     keyed = player_game.where(F.col("game_id").isNotNull() & F.col("team_id").isNotNull())
     minutes = F.col("minutes")
     aggs = [
-        F.min("date").alias("date"),
         F.min("season").alias("season"),
-        F.min("home_team_id").alias("_home_id"),
         F.min("home_team").alias("_home_name"),
         F.min("visitor_team").alias("_visitor_name"),
         F.min("home_score").alias("_home_score"),
@@ -90,12 +96,12 @@ def aggregate_team_game(player_game: DataFrame) -> DataFrame:
     aggs += [_zero_if_null(F.sum(src)).cast("bigint").alias(dst) for src, dst in SUMMED_COUNTS]
     aggs += [_zero_if_null(F.sum(F.col(src) * minutes)).alias(f"_w_{dst}") for src, dst in MINUTE_WEIGHTED]
     aggs += [F.avg(m).alias(m) for m in PLAIN_MEANS]
-    grouped = keyed.groupBy("game_id", "team_id").agg(*aggs)
+    grouped = keyed.groupBy(*GAME_KEYS, "game_id", "team_id").agg(*aggs)
 
-    is_home = F.col("team_id") == F.col("_home_id")
+    is_home = F.col("team_id") == F.col("home_team_id")
     own = F.when(is_home, F.col("_home_score")).otherwise(F.col("_visitor_score"))
     other = F.when(is_home, F.col("_visitor_score")).otherwise(F.col("_home_score"))
-    game = Window.partitionBy("game_id")
+    game = Window.partitionBy(*GAME_KEYS)
     out = grouped.withColumns(
         {
             "is_home_game": is_home,
