@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.operators.ratings import elo_pre_game, elo_replay_per_row
+from matchform.operators.ratings import per_row_ratings, pre_game_ratings
 from matchform.operators.rollup import ROLLED_COLUMNS
 from matchform.operators.timeseries import add_rest_days, add_season_day, add_team_rolling, add_win_streak
 from matchform.operators.venues import add_game_venue, add_travel_distance
@@ -23,15 +23,20 @@ MODEL_FEATURES = SHARED_FEATURES + [f"home_{c}" for c in SIDE_FEATURES] + [f"awa
 SHARED_COLUMNS = ["date", "season", "game_postseason", "game_city", "point_diff", "time_in_season"]
 
 
-def add_elo(team_game: DataFrame, mode: str = "per_game") -> DataFrame:
-    """Join the four Elo columns: ``per_game`` (pre-game, one update per game) or ``per_row`` (replay)."""
+def add_elo(team_game: DataFrame, mode: str = "per_game", source: DataFrame | None = None) -> DataFrame:
+    """Join the four Elo columns: ``per_game`` (pre-game, one update per game) or ``per_row`` (replay).
+
+    Ratings are folded from ``source`` when given (the plain team-game rows),
+    else from ``team_game`` itself.
+    """
+    base = source if source is not None else team_game
     if mode == "per_game":
-        ratings = elo_pre_game(team_game)
+        ratings = pre_game_ratings(base)
     elif mode == "per_row":
-        ratings = elo_replay_per_row(team_game)
+        ratings = per_row_ratings(base)
     else:
         raise ValueError(f"unknown Elo mode {mode!r}")
-    return team_game.join(ratings.drop("date", "season"), ["game_id", "team_id"], "left")
+    return team_game.join(ratings, ["game_id", "team_id"], "left")
 
 
 def build_team_features(
@@ -45,12 +50,18 @@ def build_team_features(
 
     ``team_game`` carries the roll-up columns and ``team_absent_impact``. Added:
     Elo ratings, venue and travel, season day, trailing 15-game means, streak
-    and rest days. Team-wide windows come before (team, season) ones so they
-    share one shuffle on ``team_id``.
+    and rest days.
+
+    The steps keyed by game (ratings join, snapshot city join, home-row city
+    window) run on one partitioning by ``game_id``; the rest (rolling means,
+    streak, rest days, travel, all partitioned by team or by team and season)
+    run on one partitioning by ``team_id``. Lookups bounded by the number of
+    teams or seasons are broadcast, so two shuffles of the wide rows suffice.
     """
-    tf = add_elo(team_game, elo_mode)
-    tf = add_game_venue(tf, games, aliases)
-    tf = add_season_day(tf)
+    tf = add_game_venue(team_game.repartition("game_id"), games, aliases)
+    tf = add_elo(tf, elo_mode, team_game)
+    tf = tf.repartition("team_id")
+    tf = add_season_day(tf, team_game)
     tf = add_team_rolling(tf)
     tf = add_win_streak(tf)
     tf = add_rest_days(tf)

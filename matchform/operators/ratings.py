@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.functions.ratings import INITIAL_RATING, K_FACTOR
-from matchform.session import materialize
+from matchform.session import broadcast_if_small, materialize
 
 # The folds below run in Python workers; ship their code with the task so that
 # executors do not need this package installed.
@@ -109,7 +109,8 @@ def team_pools(edges: DataFrame) -> DataFrame:
 
 
 def _with_pool(games: DataFrame, pools: DataFrame) -> DataFrame:
-    return games.join(pools.withColumnRenamed("team_id", "home_id"), "home_id", "left")
+    """Games tagged with their pool; the pool table has one row per team and is broadcast when small."""
+    return games.join(broadcast_if_small(pools.withColumnRenamed("team_id", "home_id")), "home_id", "left")
 
 
 def _expected(own: float, other: float) -> float:
@@ -146,11 +147,15 @@ def elo_pre_game(team_game: DataFrame, k: float = K_FACTOR, initial: float = INI
     rows get the pre-game all-time and season-pool ratings (the season pool
     restarts at ``initial``). Rows of games without an opponent row get NULLs.
     """
+    keys = team_game.select("game_id", "team_id", "date", "season")
+    return keys.join(pre_game_ratings(team_game, k, initial), ["game_id", "team_id"], "left")
+
+
+def pre_game_ratings(team_game: DataFrame, k: float = K_FACTOR, initial: float = INITIAL_RATING) -> DataFrame:
+    """(game_id, team_id, the four ratings) for the rows of rated games only, as the folds emit them."""
     games = game_sides(team_game)
     pools = team_pools(games.select(F.col("home_id").alias("a"), F.col("away_id").alias("b")))
-    rated = _with_pool(games, pools).groupBy("pool").applyInPandas(_fold_pre_game(k, initial), _PRE_GAME_SCHEMA)
-    keys = team_game.select("game_id", "team_id", "date", "season")
-    return keys.join(rated, ["game_id", "team_id"], "left")
+    return _with_pool(games, pools).groupBy("pool").applyInPandas(_fold_pre_game(k, initial), _PRE_GAME_SCHEMA)
 
 
 def _fold_per_row(k: float, initial: float):
@@ -180,6 +185,12 @@ def elo_replay_per_row(team_game: DataFrame, k: float = K_FACTOR, initial: float
     result (1 if ``game_won`` = 1, else 0) to both. The second row of a game
     therefore sees the first row's update. Rows without an opponent stay NULL.
     """
+    keys = team_game.select("game_id", "team_id", "date", "season")
+    return keys.join(per_row_ratings(team_game, k, initial), ["game_id", "team_id"], "left")
+
+
+def per_row_ratings(team_game: DataFrame, k: float = K_FACTOR, initial: float = INITIAL_RATING) -> DataFrame:
+    """(game_id, team_id, the four ratings) of the row-by-row replay, for rows with an opponent only."""
     rows = team_game.select("game_id", "team_id", "season", "date", "game_won")
     other = rows.select(F.col("game_id"), F.col("team_id").alias("opponent_id"))
     opp = (
@@ -190,10 +201,8 @@ def elo_replay_per_row(team_game: DataFrame, k: float = K_FACTOR, initial: float
         .withColumn("score", F.when(F.col("game_won") == 1, F.lit(1.0)).otherwise(F.lit(0.0)))
     )
     pools = team_pools(opp.select(F.col("team_id").alias("a"), F.col("opponent_id").alias("b")))
-    with_pool = opp.join(pools, "team_id", "left")
-    rated = with_pool.groupBy("pool").applyInPandas(_fold_per_row(k, initial), _PRE_GAME_SCHEMA)
-    keys = team_game.select("game_id", "team_id", "date", "season")
-    return keys.join(rated, ["game_id", "team_id"], "left")
+    with_pool = opp.join(broadcast_if_small(pools), "team_id", "left")
+    return with_pool.groupBy("pool").applyInPandas(_fold_per_row(k, initial), _PRE_GAME_SCHEMA)
 
 
 def _fold_state(k: float, initial: float):

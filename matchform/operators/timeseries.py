@@ -58,13 +58,15 @@ def season_starts(team_game: DataFrame) -> DataFrame:
     return team_game.groupBy("season").agg(F.min("date").alias("season_start"))
 
 
-def add_season_day(team_game: DataFrame) -> DataFrame:
+def add_season_day(team_game: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``season_start`` and ``time_in_season`` (days since the season's first game, plus 1).
 
+    Season starts come from ``source`` when given (the plain team-game rows, so
+    that a wide feature plan is not computed twice), else from ``team_game``.
     The per-season table has one row per season, a bound independent of the
     data volume, so it is broadcast.
     """
-    starts = F.broadcast(season_starts(team_game))
+    starts = F.broadcast(season_starts(source if source is not None else team_game))
     return team_game.join(starts, "season", "left").withColumn(
         "time_in_season", (F.datediff(F.col("date"), F.col("season_start")) + F.lit(1)).cast("int")
     )

@@ -37,7 +37,7 @@ def add_game_venue(team_game: DataFrame, games: DataFrame, aliases: DataFrame) -
     home_city = home_rows.groupBy("team_id").agg(
         F.min_by("game_city", F.struct("season", "date", "game_id")).alias("_home_city")
     )
-    tg = tg.join(home_city, "team_id", "left").withColumn(
+    tg = tg.join(broadcast_if_small(home_city), "team_id", "left").withColumn(
         "game_city",
         F.when(F.col("is_home_game") & F.col("game_city").isNull(), F.col("_home_city")).otherwise(
             F.col("game_city")

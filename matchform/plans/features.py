@@ -222,7 +222,7 @@ def team_snapshot(spark: SparkSession, data_dir: str, target: str | None = None)
     """Write each team's latest feature row as the current team table and return it."""
     tg = team_game_rows(spark, data_dir)
     tf = timeseries.add_season_day(timeseries.add_win_streak(tg))
-    tf = tf.join(ratings.elo_pre_game(tg).drop("date", "season"), ["game_id", "team_id"], "left")
+    tf = tf.join(ratings.pre_game_ratings(tg), ["game_id", "team_id"], "left")
     rows = team_snapshot_rows(tf)
     path = target or f"{work_dir(spark, 'team_snapshot')}/team_features"
     return truncate_load(rows, path, TEAM_SNAPSHOT_SCHEMA_DDL)
@@ -238,7 +238,7 @@ TEAM_SNAPSHOT_SCHEMA_DDL = (
 def rating_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """League table of current season Elo ratings, in team id order."""
     tg = team_game_rows(spark, data_dir)
-    tf = tg.join(ratings.elo_pre_game(tg).drop("date", "season"), ["game_id", "team_id"], "left")
+    tf = tg.join(ratings.pre_game_ratings(tg), ["game_id", "team_id"], "left")
     tf = timeseries.add_season_day(timeseries.add_win_streak(tf))
     snap = team_snapshot_rows(tf)
     return snap.select(

@@ -78,7 +78,7 @@ def elo_scored(spark: SparkSession, data_dir: str, team_game: DataFrame | None =
     """Validation and test games scored by the pre-game Elo expectation of a home win."""
     tg = team_game if team_game is not None else fp.team_game_rows(spark, data_dir)
     rated = tg.select("game_id", "team_id", "is_home_game", "game_won").join(
-        ratings.elo_pre_game(tg).select("game_id", "team_id", "team_elo"), ["game_id", "team_id"], "left"
+        ratings.pre_game_ratings(tg).select("game_id", "team_id", "team_elo"), ["game_id", "team_id"], "left"
     )
     paired = matchup.pair_sides(rated)
     splits = split_rows(spark, data_dir, tg).where(F.col("split") != "train").select("game_id", "split", "home_team_won")
