@@ -1,12 +1,2 @@
--- uses: team_game
--- 80/10/10 split of the paired games in (date, game_id) order.
-WITH ok AS (
-    SELECT game_id FROM team_game GROUP BY game_id
-    HAVING count(*) FILTER (WHERE is_home_game) = 1 AND count(*) FILTER (WHERE NOT is_home_game) = 1
-), p AS (
-    SELECT game_id, date, row_number() OVER (ORDER BY date, game_id) - 1 AS pos, count(*) OVER () AS n
-    FROM team_game WHERE is_home_game AND game_id IN (SELECT game_id FROM ok)
-)
-SELECT game_id, date,
-       CASE WHEN pos < floor(0.8 * n) THEN 'train' WHEN pos < floor(0.9 * n) THEN 'validation' ELSE 'test' END AS split
-FROM p
+-- uses: chronological_split
+SELECT game_id, date, split FROM chronological_split

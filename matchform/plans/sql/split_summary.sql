@@ -1,13 +1,3 @@
--- uses: team_game
+-- uses: chronological_split
 -- Size and date range of each split.
-WITH ok AS (
-    SELECT game_id FROM team_game GROUP BY game_id
-    HAVING count(*) FILTER (WHERE is_home_game) = 1 AND count(*) FILTER (WHERE NOT is_home_game) = 1
-), p AS (
-    SELECT game_id, date, row_number() OVER (ORDER BY date, game_id) - 1 AS pos, count(*) OVER () AS n
-    FROM team_game WHERE is_home_game AND game_id IN (SELECT game_id FROM ok)
-), s AS (
-    SELECT date, CASE WHEN pos < floor(0.8 * n) THEN 'train' WHEN pos < floor(0.9 * n) THEN 'validation' ELSE 'test' END AS split
-    FROM p
-)
-SELECT split, count(*) AS rows, min(date) AS first_date, max(date) AS last_date FROM s GROUP BY split
+SELECT split, count(*) AS rows, min(date) AS first_date, max(date) AS last_date FROM chronological_split GROUP BY split
