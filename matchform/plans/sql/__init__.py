@@ -37,7 +37,12 @@ def _parts_in_order(text: str, seen: list[str]) -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for job ``name``, its parts inlined."""
-    body = _read(_HERE / f"{name}.sql")
+    return compose(_read(_HERE / f"{name}.sql"))
+
+
+def compose(body: str) -> str:
+    """``body`` with the parts named on its ``-- uses:`` line placed in front as common table expressions."""
+    body = body.strip().rstrip(";")
     parts = _parts_in_order(body, [])
     if not parts:
         return body
