@@ -199,3 +199,24 @@ def test_stratified_folds_are_contiguous_per_label(spark):
     ones = [folds[i] for i, y in enumerate(labels) if y == 1]
     assert zeros == [0, 1, 2]
     assert ones == [0, 0, 0, 1, 1, 2, 2]
+
+
+def test_expected_value_and_best_bets(spark):
+    decimal = spark.createDataFrame(
+        [(1, "b1", "home", 5.0 / 3.0), (1, "b1", "away", 2.3), (1, "b2", "home", 1.9), (1, "b3", "home", 1.9),
+         (1, "b4", "home", 1.6), (2, "b1", "home", None), (3, "b1", "home", 2.0)],
+        "game_id long, book string, side string, decimal_odds double",
+    )
+    probability = spark.createDataFrame([(1, 0.65), (2, 0.5)], "game_id long, home_win_probability double")
+    ev = {(r.book, r.side): r for r in odds.expected_value(decimal, probability).collect()}
+    assert ev[("b1", "home")].expected_value == pytest.approx(0.083333, abs=1e-6)
+    assert ev[("b1", "away")].probability == pytest.approx(0.35)
+    assert ev[("b1", "away")].expected_value == pytest.approx(-0.195)
+    assert len(ev) == 5  # no price for game 2, no probability for game 3
+    rows = odds.best_value_bets(odds.expected_value(decimal, probability)).collect()
+    assert sorted((r.book, r.side) for r in rows) == [("b1", "home"), ("b2", "home"), ("b3", "home"), ("b4", "home")]
+    best = {r.book: r for r in rows}
+    # 0.235, 0.235, 0.083333 and 0.04: tied leaders share rank 1, the next is 3
+    assert (best["b2"].rank_in_game, best["b3"].rank_in_game, best["b1"].rank_in_game) == (1, 1, 3)
+    assert best["b2"].best and best["b3"].best and not best["b1"].best
+    assert best["b4"].rank_in_game == 4
