@@ -220,3 +220,22 @@ def test_expected_value_and_best_bets(spark):
     assert (best["b2"].rank_in_game, best["b3"].rank_in_game, best["b1"].rank_in_game) == (1, 1, 3)
     assert best["b2"].best and best["b3"].best and not best["b1"].best
     assert best["b4"].rank_in_game == 4
+
+
+def test_elo_does_not_depend_on_input_order_or_partitioning(spark):
+    rows = []
+    for g in range(1, 61):
+        home, away = (g % 5) + 1, ((g * 3) % 5) + 1
+        if home == away:
+            away = home % 5 + 1
+        won = (g * 7) % 3 != 0
+        rows.append((g, home, 2021 + g // 30, d(1 + g % 28, 11, 2021 + g // 30), True, int(won)))
+        rows.append((g, away, 2021 + g // 30, d(1 + g % 28, 11, 2021 + g // 30), False, int(not won)))
+    tg = spark.createDataFrame(rows, _TEAM_GAME)
+    shuffled = spark.createDataFrame(list(reversed(rows)), _TEAM_GAME).repartition(7)
+
+    def table(df):
+        return sorted((r.game_id, r.team_id, round(r.team_elo, 9), round(r.season_elo, 9))
+                      for r in ratings.elo_pre_game(df).collect())
+
+    assert table(tg) == table(shuffled)
