@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import corpus_ratio, language_id, quality_votes, toxicity
+from . import corpus_ratio, jaccard_join, language_id, packing, piece_codec, quality_votes, secret_scan, toxicity
 from .labelled import held_out, labelled_sample
 
 
@@ -13,6 +15,61 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each fixed format, and the places of all.
+
+    A place reads ``kind:start:end`` in code points. ``base_sha256`` is the digest of the places of
+    fixed format alone, ``n_guess`` counts the hard-to-guess values found beside them.
+    """
+
+    def places(found: str) -> Column:
+        return F.concat_ws(",", F.transform(found, lambda f: F.concat_ws(":", f.kind, f.start.cast("string"), f.end.cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda f: f.kind == kind)).cast("long")
+
+    docs = _table(spark, data_dir, "documents").select("doc_id", secret_scan.secrets("text").alias("found"))
+    return docs.withColumn("base", F.filter("found", lambda f: f.kind != "guess")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(places("base"), 256).alias("base_sha256"),
+        places("found").alias("spans"),
+        count("guess").alias("n_guess"),
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document under the 32k merge-type model, with digests of the ids and of the decoded text."""
+    docs = _table(spark, data_dir, "documents")
+    coded = piece_codec.encode_and_decode(docs, _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the training windows of at most 1,024 tokens."""
+    docs = _table(spark, data_dir, "documents")
+    packed = packing.pack(docs, _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+        "context_size", "step_id",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share at least 0.8 of their word 5-grams: number of links, group and the one to keep."""
+    return jaccard_join.similar_texts(_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from up to 4,000 labelled documents a language."""
     docs = _table(spark, data_dir, "documents")
