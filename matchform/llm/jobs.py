@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import corpus_ratio, jaccard_join, language_id, packing, piece_codec, quality_votes, secret_scan, toxicity
+from . import (
+    corpus_ratio, jaccard_join, language_id, packing, piece_codec, pivot_index, quality_votes, secret_scan, toxicity,
+)
 from .labelled import held_out, labelled_sample
 
 
@@ -112,3 +114,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str, threshold: float
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= threshold)).alias("kept"), "log_ratio",
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of at least 0.98: number of links, group and the one to keep."""
+    return pivot_index.near_duplicates(_table(spark, data_dir, "embeddings"))
