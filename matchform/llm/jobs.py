@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    corpus_ratio, jaccard_join, language_id, packing, piece_codec, pivot_index, quality_votes, secret_scan, toxicity,
+    corpus_ratio, jaccard_join, language_id, packing, piece_codec, pivot_index, quality_votes, repeated_phrases,
+    secret_scan, toxicity,
 )
 from .labelled import held_out, labelled_sample
 
@@ -119,3 +120,9 @@ def document_quality_rules(spark: SparkSession, data_dir: str, threshold: float
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label with a cosine of at least 0.98: number of links, group and the one to keep."""
     return pivot_index.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left in every document once passages of 13 words or more that an earlier document has are removed."""
+    found = repeated_phrases.without_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
