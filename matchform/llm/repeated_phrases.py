@@ -27,6 +27,7 @@ WINDOW, ANCHOR = 13, 6
 #: An anchor in more documents than this is replaced by the hashes of its whole windows.
 COMMON = 1000
 SHARD_PASSAGES = 20_000
+MOST_TOLD = 500_000
 
 
 def anchors(texts: pa.Array) -> tuple:
@@ -65,13 +66,15 @@ def _passages(docs: DataFrame, whole: bool) -> DataFrame:
     """One row per document, and one per passage around a repeated anchor (those have ``at``, its first word).
 
     Document rows have the number of words and their digest, and the text if a passage was found or
-    ``whole`` is set. ``docs`` has id, text, and the document's repeated and common anchors.
+    ``whole`` is set. Passage rows have the passage's digest; its words come with the first such row
+    of a task only. ``docs`` has id, text, and the document's repeated and common anchors.
     """
-    schema = "id long, n_words long, digest string, text string, at long, anchor long, passage string"
+    schema = "id long, n_words long, digest string, text string, at long, anchor long, passage binary, words string"
 
     def run(batches):
-        names = schema.replace(" long", "").replace(" string", "").split(", ")
-        types = [pa.string() if f.endswith("string") else pa.int64() for f in schema.split(", ")]
+        names, kinds = zip(*(f.split(" ") for f in schema.split(", ")))
+        types = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[k] for k in kinds]
+        told: set[bytes] = set()
         for batch in batches:
             offset = 0
             for part in slices(batch.column("text")):
@@ -100,19 +103,24 @@ def _passages(docs: DataFrame, whole: bool) -> DataFrame:
                 for i, (key_, text) in enumerate(zip(here.column("id").to_pylist(), part.to_pylist())):
                     each = (text or "").encode().split()  # splits at the same white space as words()
                     digest = hashlib.sha256(b" ".join(each)).hexdigest()
-                    out.append((key_, len(each), digest, text if whole or i in by_row else None, None, None, None))
+                    out.append((key_, len(each), digest, text if whole or i in by_row else None, None, None, None, None))
                     base = int(found.first[i])
                     for a, b, anchor_ in by_row.get(i, ()):
-                        out.append((key_, None, None, None, a - base, anchor_, b" ".join(each[a - base : b - base]).decode()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+                        passage = b" ".join(each[a - base : b - base])
+                        name = hashlib.blake2b(passage, digest_size=16).digest()
+                        out.append((key_, None, None, None, a - base, anchor_, name, None if name in told else passage.decode()))
+                        told.add(name)
+                if len(told) > MOST_TOLD:
+                    told.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=list(names))
 
     return docs.select("id", "text", "repeated", "common").mapInArrow(run, schema)
 
 
-def locate(passages: list[str], owners: list[int], documents: list[int]) -> Iterator[list[int | None]]:
+def locate(passages: list[str], owners: list[int], shared: list[bool]) -> Iterator[list[int | None]]:
     """For each passage, and each of its windows: the smallest owner of that window, NULL unless it is repeated.
 
-    ``owners`` has the smallest document with the passage, ``documents`` how many have it. Each
+    ``owners`` has the smallest document with the passage, ``shared`` whether others have it too. Each
     distinct word becomes one character, so that a window is a pattern of 13 characters.
     """
     letter: dict[str, str] = {}
@@ -122,11 +130,11 @@ def locate(passages: list[str], owners: list[int], documents: list[int]) -> Iter
         coded.append("".join([letter.setdefault(w, chr(0xE000 + len(letter))) for w in passage.split(" ")]))
     first: dict[str, int] = {}
     repeated: set[str] = set()
-    for text, owner, n in zip(coded, owners, documents):
+    for text, owner, several in zip(coded, owners, shared):
         for i in range(len(text) - WINDOW + 1):
             window = text[i : i + WINDOW]
             known = first.get(window)
-            if known is not None or n > 1:
+            if known is not None or several:
                 repeated.add(window)
             first[window] = owner if known is None else min(known, owner)
     automaton = ahocorasick.Automaton()
@@ -142,18 +150,17 @@ def locate(passages: list[str], owners: list[int], documents: list[int]) -> Iter
 
 
 def _located(passages: DataFrame) -> DataFrame:
-    """(anchor, passage, owners) of every distinct passage that has a repeated window."""
+    """(passage, owners) of every distinct passage that has a repeated window."""
 
     def run(batches):
         def shard(tables):
             table = pa.concat_tables(tables)
-            texts = table.column("passage").to_pylist()
-            found = list(locate(texts, table.column("owner").to_pylist(), table.column("documents").to_pylist()))
+            texts = table.column("words").to_pylist()
+            found = list(locate(texts, table.column("owner").to_pylist(), table.column("shared").to_pylist()))
             keep = [i for i, f in enumerate(found) if any(o is not None for o in f)]
             return pa.RecordBatch.from_pydict(
                 {
-                    "anchor": table.column("anchor").take(pa.array(keep, pa.int64())).combine_chunks(),
-                    "passage": pa.array([texts[i] for i in keep], pa.string()),
+                    "passage": table.column("passage").take(pa.array(keep, pa.int64())).combine_chunks(),
                     "owners": pa.array([found[i] for i in keep], pa.list_(pa.int64())),
                 }
             )
@@ -168,9 +175,15 @@ def _located(passages: DataFrame) -> DataFrame:
         if held:
             yield shard(held)
 
-    distinct = passages.groupBy("anchor", "passage").agg(F.min("id").alias("owner"), F.count_distinct("id").alias("documents"))
-    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        run, "anchor long, passage string, owners array<long>"
+    owned = passages.groupBy("anchor", "passage").agg(
+        F.min("id").alias("owner"), (F.min("id") < F.max("id")).alias("shared")
+    )
+    told = passages.where("words IS NOT NULL").select("anchor", "passage", "words").distinct()
+    return (
+        owned.join(told, ["anchor", "passage"])
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(run, "passage binary, owners array<long>")
     )
 
 
@@ -229,9 +242,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wh
     path = work_dir(spark, "passages")
     _passages(docs.join(marks, "id", "left"), whole_texts).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    passages = stored.where("at IS NOT NULL").select("id", "at", "anchor", "passage")
+    passages = stored.where("at IS NOT NULL").select("id", "at", "anchor", "passage", "words")
     hits = (
-        passages.join(_located(passages), ["anchor", "passage"])
+        passages.select("id", "at", "passage")
+        .join(_located(passages), "passage")
         .where(F.exists("owners", lambda o: o < F.col("id")))
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", "owners")).alias("hits"))
