@@ -40,7 +40,7 @@ def gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(
-    sample: DataFrame, alpha: float = 0.2, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0, passes: int = 3
+    sample: DataFrame, alpha: float = 0.5, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, passes: int = 5
 ) -> ToxicityModel:
     """Fit on a bounded sample of (key, label, text) rows with labels 0 and 1.
 
