@@ -7,13 +7,12 @@ longest single text), never the partition. NULL texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: Odd multiplier of the polynomial word hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -76,9 +75,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@cache
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(size: int, base: int) -> np.ndarray:
-    return np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full(size - 1, base, np.uint64))])
+    """The first ``size`` powers or more, modulo 2**64; the longest list asked for so far is kept."""
+    if len(_KNOWN_POWERS.get(base, ())) < size:
+        _KNOWN_POWERS[base] = np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full(size - 1, base, np.uint64))])
+    return _KNOWN_POWERS[base]
 
 
 def words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, fold: np.ndarray | None = None) -> Words:
@@ -96,7 +100,7 @@ def words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, fold: np.ndarray |
     if len(joined):
         joined = np.unique(joined)
         start, end = np.sort(np.concatenate([start, joined])), np.sort(np.concatenate([end, joined]))
-    size = 1 << max(16, int(len(data)).bit_length())
+    size = max(SLICE_BYTES, len(data)) + 1
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(size, _BASE)[: len(data)], out=total[1:])
     hashed = mix((total[end] - total[start]) * _powers(size, _INVERSE)[start])
