@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def local_date(instant: Column, zone: str = "America/New_York") -> Column:
-    """Calendar date of a UTC instant in ``zone``, daylight saving included."""
-    return F.to_date(F.from_utc_timestamp(instant, zone))
+    """Calendar date of an instant in ``zone``, daylight saving included, whatever the session's time zone."""
+    seconds = (F.unix_micros(instant) / 1_000_000).cast("decimal(18,6)")
+    none = F.lit(0)
+    wall_clock = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(none, none, none, seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock).cast("date")
 
 
 def date_range(start: Column, end: Column) -> Column:

@@ -39,5 +39,5 @@ def flag_is_true(c: Column) -> Column:
 
 
 def normalized_label(c: Column) -> Column:
-    """Trimmed, lower-cased text, for labels such as a betting side or an injury status."""
-    return F.lower(F.trim(c))
+    """Lower-cased text without white space around it, for labels such as a betting side or an injury status."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))

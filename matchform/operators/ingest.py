@@ -78,7 +78,7 @@ def late_arrivals(box_scores: DataFrame) -> DataFrame:
 
     A row is late when it arrived on a UTC day more than one day after its game date.
     """
-    delay = F.datediff(F.to_date(F.col("fetched_at")), F.col("date"))
+    delay = F.datediff(local_date(F.col("fetched_at"), "UTC"), F.col("date"))
     per_date = box_scores.groupBy("date").agg(
         F.count_if(delay > 1).alias("late_rows"),
         F.count(F.lit(1)).alias("total_rows"),

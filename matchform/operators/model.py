@@ -163,7 +163,8 @@ def roc_auc(scored: DataFrame, label: str = "home_team_won", score: str = "score
 
 def _feature_means(train: DataFrame, features: list[str]) -> dict[str, float]:
     row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
-    return {c: (row[c] if row[c] is not None else 0.0) for c in features}
+    # rounded, since the last digits of a sum depend on the order in which tasks finish
+    return {c: (round(row[c], 9) if row[c] is not None else 0.0) for c in features}
 
 
 def feature_stages(train: DataFrame, features: list[str] = MODEL_FEATURES) -> list:
@@ -192,16 +193,17 @@ def labelled(df: DataFrame, label: str = "home_team_won") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-# Training rows per partition of a fitting input. Tree learning runs a few small
-# jobs per tree level, so a small table in many partitions only adds task overhead.
-ROWS_PER_FIT_PARTITION = 200_000
+#: Partitions of every fitting input. Row sampling follows partitions and row order, so both are fixed.
+FIT_PARTITIONS = 8
 
 
-def fit_input(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed in as many partitions as its size calls for (one per 200,000 rows)."""
-    data = materialize(df)
-    parts = max(1, -(-data.count() // ROWS_PER_FIT_PARTITION))
-    return materialize(data.coalesce(parts)) if parts < data.rdd.getNumPartitions() else data
+def fit_input(df: DataFrame, key: str = "game_id", partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """``df`` checkpointed in ``partitions`` parts by ``key``, each in the order of ``key``.
+
+    The same rows therefore give the same model however they arrive. Raise ``partitions`` for tables
+    that outgrow the memory of as many tasks.
+    """
+    return materialize(df.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def train_model(train: DataFrame, params: dict | None = None, features: list[str] = MODEL_FEATURES) -> PipelineModel:
@@ -247,7 +249,7 @@ def tune(train_with_folds: DataFrame, grid: dict | None = None, parallelism: int
         maps.append({est.maxIter: g.getMaxIter(), est.maxDepth: g.getMaxDepth(), est.stepSize: g.getStepSize(),
                      est.subsamplingRate: g.getSubsamplingRate(), est.featureSubsetStrategy: g.getFeatureSubsetStrategy()})
     pipe_features = feature_stages(data, features)
-    prepared = fit_input(Pipeline(stages=pipe_features).fit(data).transform(data).select("features", "label", "fold"))
+    prepared = materialize(Pipeline(stages=pipe_features).fit(data).transform(data).select("features", "label", "fold"))
     cv = CrossValidator(
         estimator=est, estimatorParamMaps=maps,
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.text import nan_doubles_to_null
+from matchform.functions.text import nan_doubles_to_null, nan_to_null
 from matchform.operators.boxscores import distinct_lines, flag_absences, with_minutes
 
 # The fifteen per-player advanced metrics, as stored.
@@ -96,7 +96,7 @@ def build_player_game(box: DataFrame, adv: DataFrame, absence_threshold: float =
     """
     lines = with_minutes(distinct_lines(box.repartition("player_id")))
     joined = join_advanced(lines, distinct_advanced(adv.repartition("player_id")))
-    joined = joined.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in SHOOTING_PERCENTAGES})
+    joined = joined.withColumns({c: F.coalesce(nan_to_null(F.col(c)), F.lit(0.0)) for c in SHOOTING_PERCENTAGES})
     joined = joined.withColumn(
         "joined_ids", F.col("game_id").isNotNull() & F.col("team_id").isNotNull()
     )

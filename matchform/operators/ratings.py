@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from matchform.functions.ratings import INITIAL_RATING, K_FACTOR
 from matchform.session import broadcast_if_small, materialize
+from matchform.sources.sinks import read_if_present
 
 # The folds below run in Python workers; ship their code with the task so that
 # executors do not need this package installed.
@@ -273,10 +274,7 @@ class RatingStore:
         self.path = path
 
     def _read_all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.path)
 
     def latest(self) -> tuple[DataFrame | None, object]:
         table = self._read_all()

@@ -22,10 +22,13 @@ TEAM_SNAPSHOT_COLUMNS = [
 ]
 
 
-def player_game_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide player-game rows (every column later steps use)."""
+def player_game_rows(spark: SparkSession, data_dir: str, before=None) -> DataFrame:
+    """Wide player-game rows (every column later steps use), of games dated before ``before`` if given."""
     ds = DataSet(spark, data_dir)
-    return players.build_player_game(ds.box_scores, ds.advanced_stats)
+    box, advanced = ds.box_scores, ds.advanced_stats
+    if before is not None:
+        box, advanced = box.where(F.col("date") < F.lit(before)), advanced.where(F.col("game_date") < F.lit(before))
+    return players.build_player_game(box, advanced)
 
 
 def team_game_rows(spark: SparkSession, data_dir: str, keep: bool = True) -> DataFrame:

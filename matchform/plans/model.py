@@ -215,12 +215,13 @@ def runs_long(log: DataFrame) -> DataFrame:
 def upcoming_inputs(spark: SparkSession, data_dir: str, as_of):
     """The data set, the schedule, and player-game and team-game rows, each checkpointed once.
 
+    Only games dated before ``as_of`` count as history, for features and for training alike.
     Player-game rows feed both the team roll-up and the injured players'
     latest importance, so they are computed once.
     """
     ds = DataSet(spark, data_dir)
     schedule = sched.upcoming_schedule(ds.games, as_of)
-    pg = materialize(fp.player_game_rows(spark, data_dir))
+    pg = materialize(fp.player_game_rows(spark, data_dir, before=_date(as_of)))
     tg = materialize(rollup.aggregate_team_game(pg))
     return ds, schedule, pg, tg
 
