@@ -27,8 +27,8 @@ class ChunkTable:
     def __init__(
         self,
         encode_many: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-        max_chunks: int = 350_000,
-        keep: int = 150_000,
+        max_chunks: int = 250_000,
+        keep: int = 100_000,
     ):
         self.encode_many, self.max_chunks, self.keep = encode_many, max_chunks, keep
         self.row: dict[str, int] = {}

@@ -137,4 +137,5 @@ def identify(text: str | Column, model: LanguageModel, spark) -> Column:
         columns = [pa.array(names, pa.string()), pa.array(score, pa.float64())]
         return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
 
-    return predict(F.col(text) if isinstance(text, str) else text)
+    # so marked, a filter on the result does not run the function a second time
+    return predict.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

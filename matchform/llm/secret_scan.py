@@ -155,4 +155,4 @@ def secrets(text: str | Column) -> Column:
 
 def redacted(text: str | Column) -> Column:
     """Each text with every finding replaced by ``<secret>``; NULL stays NULL."""
-    return F.arrow_udf(_redact_all, "string")(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(_redact_all, "string").asNondeterministic()(F.col(text) if isinstance(text, str) else text)
