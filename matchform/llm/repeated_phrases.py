@@ -27,7 +27,8 @@ WINDOW, ANCHOR = 13, 6
 #: An anchor in more documents than this is replaced by the hashes of its whole windows.
 COMMON = 1000
 SHARD_PASSAGES = 20_000
-MOST_TOLD = 500_000
+#: Passages that a task holds before it hands them on.
+MOST_TOLD = 150_000
 
 
 def anchors(texts: pa.Array) -> tuple:
@@ -63,18 +64,30 @@ def _seeds(docs: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame, whole: bool) -> DataFrame:
-    """One row per document, and one per passage around a repeated anchor (those have ``at``, its first word).
+    """Three kinds of rows: documents, places of passages around repeated anchors, and those passages.
 
     Document rows have the number of words and their digest, and the text if a passage was found or
-    ``whole`` is set. Passage rows have the passage's digest; its words come with the first such row
-    of a task only. ``docs`` has id, text, and the document's repeated and common anchors.
+    ``whole`` is set. Places have ``at``, the first word, and the passage's digest. The passages
+    themselves come once for each task, with the smallest and the largest document there, so that one
+    that many documents share is not sent along with each. ``docs`` has id, text, and the document's
+    repeated and common anchors.
     """
-    schema = "id long, n_words long, digest string, text string, at long, anchor long, passage binary, words string"
+    schema = (
+        "id long, n_words long, digest string, text string, at long, passage binary,"
+        " anchor long, low long, high long, words string"
+    )
 
     def run(batches):
         names, kinds = zip(*(f.split(" ") for f in schema.split(", ")))
         types = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[k] for k in kinds]
-        told: set[bytes] = set()
+        told: dict[bytes, list] = {}
+
+        def passages():
+            rows = [(None,) * 5 + (name, *about) for name, about in told.items()]
+            told.clear()
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=list(names))
+
         for batch in batches:
             offset = 0
             for part in slices(batch.column("text")):
@@ -103,16 +116,21 @@ def _passages(docs: DataFrame, whole: bool) -> DataFrame:
                 for i, (key_, text) in enumerate(zip(here.column("id").to_pylist(), part.to_pylist())):
                     each = (text or "").encode().split()  # splits at the same white space as words()
                     digest = hashlib.sha256(b" ".join(each)).hexdigest()
-                    out.append((key_, len(each), digest, text if whole or i in by_row else None, None, None, None, None))
+                    out.append((key_, len(each), digest, text if whole or i in by_row else None, *(None,) * 6))
                     base = int(found.first[i])
                     for a, b, anchor_ in by_row.get(i, ()):
                         passage = b" ".join(each[a - base : b - base])
                         name = hashlib.blake2b(passage, digest_size=16).digest()
-                        out.append((key_, None, None, None, a - base, anchor_, name, None if name in told else passage.decode()))
-                        told.add(name)
+                        out.append((key_, None, None, None, a - base, name, *(None,) * 4))
+                        about = told.get(name)
+                        if about is None:
+                            told[name] = [anchor_, key_, key_, passage.decode()]
+                        else:
+                            about[1], about[2] = min(about[1], key_), max(about[2], key_)
                 if len(told) > MOST_TOLD:
-                    told.clear()
+                    yield from passages()
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=list(names))
+        yield from passages()
 
     return docs.select("id", "text", "repeated", "common").mapInArrow(run, schema)
 
@@ -120,7 +138,8 @@ def _passages(docs: DataFrame, whole: bool) -> DataFrame:
 def locate(passages: list[str], owners: list[int], shared: list[bool]) -> Iterator[list[int | None]]:
     """For each passage, and each of its windows: the smallest owner of that window, NULL unless it is repeated.
 
-    ``owners`` has the smallest document with the passage, ``shared`` whether others have it too. Each
+    ``owners`` has the smallest document with the passage, ``shared`` whether others have it too; a
+    passage may come several times, from different documents. Each
     distinct word becomes one character, so that a window is a pattern of 13 characters.
     """
     letter: dict[str, str] = {}
@@ -156,8 +175,10 @@ def _located(passages: DataFrame) -> DataFrame:
         def shard(tables):
             table = pa.concat_tables(tables)
             texts = table.column("words").to_pylist()
-            found = list(locate(texts, table.column("owner").to_pylist(), table.column("shared").to_pylist()))
-            keep = [i for i, f in enumerate(found) if any(o is not None for o in f)]
+            low, high = table.column("low").to_pylist(), table.column("high").to_pylist()
+            found = list(locate(texts, low, [a < b for a, b in zip(low, high)]))
+            once = dict(zip(reversed(texts), reversed(range(len(texts)))))  # several tasks may send one passage
+            keep = [i for i in sorted(once.values()) if any(o is not None for o in found[i])]
             return pa.RecordBatch.from_pydict(
                 {
                     "passage": table.column("passage").take(pa.array(keep, pa.int64())).combine_chunks(),
@@ -175,13 +196,8 @@ def _located(passages: DataFrame) -> DataFrame:
         if held:
             yield shard(held)
 
-    owned = passages.groupBy("anchor", "passage").agg(
-        F.min("id").alias("owner"), (F.min("id") < F.max("id")).alias("shared")
-    )
-    told = passages.where("words IS NOT NULL").select("anchor", "passage", "words").distinct()
     return (
-        owned.join(told, ["anchor", "passage"])
-        .repartition("anchor")
+        passages.repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(run, "passage binary, owners array<long>")
     )
@@ -242,12 +258,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wh
     path = work_dir(spark, "passages")
     _passages(docs.join(marks, "id", "left"), whole_texts).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    passages = stored.where("at IS NOT NULL").select("id", "at", "anchor", "passage", "words")
+    passages = stored.where("words IS NOT NULL").select("anchor", "passage", "low", "high", "words")
     hits = (
-        passages.select("id", "at", "passage")
+        stored.where("at IS NOT NULL")
+        .select("id", "at", "passage")
         .join(_located(passages), "passage")
         .where(F.exists("owners", lambda o: o < F.col("id")))
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", "owners")).alias("hits"))
     )
-    return _without(stored.where("at IS NULL").join(hits, "id", "left")).withColumnRenamed("id", key)
+    return _without(stored.where("digest IS NOT NULL").join(hits, "id", "left")).withColumnRenamed("id", key)
