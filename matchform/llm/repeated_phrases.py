@@ -255,8 +255,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wh
             F.collect_list(F.when(F.col("documents") > COMMON, F.col("anchor"))).alias("common"),
         )
     )
-    path = work_dir(spark, "passages")
-    _passages(docs.join(marks, "id", "left"), whole_texts).write.mode("overwrite").parquet(path)
+    path = f"{work_dir(spark, 'passages')}/rows"
+    _passages(docs.join(marks, "id", "left"), whole_texts).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     passages = stored.where("words IS NOT NULL").select("anchor", "passage", "low", "high", "words")
     hits = (
