@@ -124,5 +124,5 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left in every document once passages of 13 words or more that an earlier document has are removed."""
-    found = repeated_phrases.without_repeats(_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_phrases.without_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")

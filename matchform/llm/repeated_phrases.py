@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchform.session import work_dir
 
@@ -27,12 +28,15 @@ WINDOW, ANCHOR = 13, 6
 #: An anchor in more documents than this is replaced by the hashes of its whole windows.
 COMMON = 1000
 SHARD_PASSAGES = 20_000
-#: Passages that a task holds before it hands them on.
-MOST_TOLD = 150_000
+#: Passages, and anchors, that a task holds before it hands them on.
+MOST_TOLD, MOST_COUNTED = 150_000, 2_000_000
 
 
-def anchors(texts: pa.Array) -> tuple:
-    """The words of all texts, where each window starts, and each window's anchor."""
+def anchors(texts: pa.Array, buckets: int) -> tuple:
+    """The words of all texts, where each window starts, and each window's anchor.
+
+    An anchor is the number of one of ``buckets`` buckets, followed by 32 bits within it.
+    """
     found = words(texts)
     grams = mix(ngrams(found.hash, ANCHOR))
     size = max(0, len(found.row) - WINDOW + 1)
@@ -40,97 +44,134 @@ def anchors(texts: pa.Array) -> tuple:
     for k in range(1, WINDOW - ANCHOR + 1):
         low = np.minimum(low, grams[k : k + size])
     start = np.flatnonzero(inside_text(found.row, WINDOW))
-    return found, start, low[start]
+    low = mix(low[start])  # the smallest hashes have few high bits
+    return found, start, ((low >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | (low & np.uint64(0xFFFFFFFF))
+
+
+def _once_per_text(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of texts and their anchors, each anchor of a text once."""
+    at = 0
+    for part in slices(texts):
+        found, start, anchor = anchors(part, buckets)
+        new = np.ones(len(start), bool)  # most repeats are neighbours
+        new[1:] = (anchor[1:] != anchor[:-1]) | (found.row[start[1:]] != found.row[start[:-1]])
+        row, anchor = found.row[start[new]], anchor[new]
+        _, once = np.unique(mix(anchor + row.astype(np.uint64)), return_index=True)
+        once.sort()
+        yield at + row[once], anchor[once]
+        at += len(part)
+
+
+def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
+    """(anchor, documents) of every anchor that several documents have.
+
+    Tasks count what they hold and send one row for each bucket, with 4 bytes an anchor.
+    """
+
+    def run(batches):
+        def counted(held):
+            anchor, documents = np.unique(np.concatenate(held), return_counts=True)
+            bucket, first = np.unique(anchor >> np.uint64(32), return_index=True)
+            ends = pa.array(np.append(first, len(anchor)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c.astype(np.uint32).view(np.int32))) for c in (anchor, documents)]
+            return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *lists], names=["bucket", "low", "documents"])
+
+        held, size = [], 0
+        for batch in batches:
+            for _, anchor in _once_per_text(batch.column(1), buckets):
+                held.append(anchor)
+                size += len(anchor)
+                if size > MOST_COUNTED:
+                    yield counted(held)
+                    held, size = [], 0
+        if size:
+            yield counted(held)
 
+    return (
+        docs.select("id", "text")
+        .mapInArrow(run, "bucket int, low array<int>, documents array<int>")
+        .repartition("bucket")
+        .select("bucket", F.inline(F.arrays_zip("low", "documents")))
+        .groupBy("bucket", "low")
+        .agg(F.sum("documents").alias("documents"))
+        .where("documents > 1")
+        .select(F.expr("shiftleft(bigint(bucket), 32) | (bigint(low) & 4294967295)").alias("anchor"), "documents")
+    )
 
-def _seeds(docs: DataFrame) -> DataFrame:
+
+def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
     """(id, anchor) of every document, each anchor once."""
 
     def run(batches):
         for batch in batches:
-            at = 0
-            for part in slices(batch.column(1)):
-                found, start, anchor = anchors(part)
-                new = np.ones(len(start), bool)  # most repeats are neighbours
-                new[1:] = (anchor[1:] != anchor[:-1]) | (found.row[start[1:]] != found.row[start[:-1]])
-                row, anchor = found.row[start[new]], anchor[new]
-                _, once = np.unique(mix(anchor + row.astype(np.uint64)), return_index=True)
-                once.sort()
-                ids = batch.column(0).slice(at, len(part)).take(pa.array(row[once]))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor[once].view(np.int64))], names=["id", "anchor"])
-                at += len(part)
+            for row, anchor in _once_per_text(batch.column(1), buckets):
+                ids = batch.column(0).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor.view(np.int64))], names=["id", "anchor"])
 
     return docs.select("id", "text").mapInArrow(run, "id long, anchor long")
 
 
-def _passages(docs: DataFrame, whole: bool) -> DataFrame:
-    """Three kinds of rows: documents, places of passages around repeated anchors, and those passages.
+def _passages(docs: DataFrame, buckets: int) -> DataFrame:
+    """Two kinds of rows: places of passages around repeated anchors, and those passages.
 
-    Document rows have the number of words and their digest, and the text if a passage was found or
-    ``whole`` is set. Places have ``at``, the first word, and the passage's digest. The passages
-    themselves come once for each task, with the smallest and the largest document there, so that one
-    that many documents share is not sent along with each. ``docs`` has id, text, and the document's
-    repeated and common anchors.
+    Places have ``at``, the first word, and the passage's digest. The passages themselves come once
+    for each task, with the smallest and the largest document there, so that one that many documents
+    share is not sent along with each. ``docs`` has id, text, and the document's repeated and common
+    anchors.
     """
-    schema = (
-        "id long, n_words long, digest string, text string, at long, passage binary,"
-        " anchor long, low long, high long, words string"
-    )
+    schema = "id long, at long, passage binary, anchor long, low long, high long, words string"
 
     def run(batches):
         names, kinds = zip(*(f.split(" ") for f in schema.split(", ")))
         types = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[k] for k in kinds]
         told: dict[bytes, list] = {}
 
-        def passages():
-            rows = [(None,) * 5 + (name, *about) for name, about in told.items()]
-            told.clear()
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=list(names))
+        def table(rows):
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=list(names))
 
         for batch in batches:
             offset = 0
             for part in slices(batch.column("text")):
                 here = batch.slice(offset, len(part))
                 offset += len(part)
-                found, start, anchor = anchors(part)
+                found, start, anchor = anchors(part, buckets)
                 row = found.row[start]
                 marked = {}
                 for name in ("repeated", "common"):
                     lists = here.column(name)
-                    count = np.array([0 if n is None else n for n in pa.compute.list_value_length(lists).to_pylist()], np.int64)
-                    owner = np.repeat(np.arange(len(part)), count).astype(np.uint64)
+                    owner = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()).astype(np.uint64)
                     marked[name] = np.isin(mix(anchor + row.astype(np.uint64)), mix(lists.flatten().to_numpy().view(np.uint64) + owner))
                 key = np.where(marked["common"], ngrams(found.hash, WINDOW)[start], anchor).view(np.int64)
                 chosen = np.flatnonzero(marked["repeated"])
+                if not len(chosen):
+                    continue
                 joined = np.zeros(len(chosen), bool)
-                if len(chosen):
-                    before, after = chosen[:-1], chosen[1:]
-                    joined[1:] = (start[after] == start[before] + 1) & (key[after] == key[before]) & (row[after] == row[before])
+                before, after = chosen[:-1], chosen[1:]
+                joined[1:] = (start[after] == start[before] + 1) & (key[after] == key[before]) & (row[after] == row[before])
                 first = np.flatnonzero(~joined)
-                last = np.append(first[1:], len(chosen))[: len(first)] - 1
+                last = np.append(first[1:], len(chosen)) - 1
                 by_row: dict[int, list] = {}
                 for a, b in zip(chosen[first].tolist(), chosen[last].tolist()):
                     by_row.setdefault(int(row[a]), []).append((int(start[a]), int(start[b]) + WINDOW, int(key[a])))
-                out = []
-                for i, (key_, text) in enumerate(zip(here.column("id").to_pylist(), part.to_pylist())):
-                    each = (text or "").encode().split()  # splits at the same white space as words()
-                    digest = hashlib.sha256(b" ".join(each)).hexdigest()
-                    out.append((key_, len(each), digest, text if whole or i in by_row else None, *(None,) * 6))
+                places = []
+                for i, spans in by_row.items():
+                    id_, each = here.column("id")[i].as_py(), part[i].as_py().encode().split()  # splits as words() does
                     base = int(found.first[i])
-                    for a, b, anchor_ in by_row.get(i, ()):
+                    for a, b, anchor_ in spans:
                         passage = b" ".join(each[a - base : b - base])
                         name = hashlib.blake2b(passage, digest_size=16).digest()
-                        out.append((key_, None, None, None, a - base, name, *(None,) * 4))
+                        places.append((id_, a - base, name, *(None,) * 4))
                         about = told.get(name)
                         if about is None:
-                            told[name] = [anchor_, key_, key_, passage.decode()]
+                            told[name] = [anchor_, id_, id_, passage.decode()]
                         else:
-                            about[1], about[2] = min(about[1], key_), max(about[2], key_)
+                            about[1], about[2] = min(about[1], id_), max(about[2], id_)
+                yield table(places)
                 if len(told) > MOST_TOLD:
-                    yield from passages()
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=list(names))
-        yield from passages()
+                    yield table([(None, None, name, *about) for name, about in told.items()])
+                    told.clear()
+        if told:
+            yield table([(None, None, name, *about) for name, about in told.items()])
 
     return docs.select("id", "text", "repeated", "common").mapInArrow(run, schema)
 
@@ -205,50 +246,52 @@ def _located(passages: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame) -> DataFrame:
     """Take the found windows out of the texts."""
+    added = StructType.fromDDL("n_words long, n_removed long, kept_sha256 string, kept_text string")
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
 
     def run(batches):
         for batch in batches:
-            rows = []
-            for key, n, digest, text, hits in zip(*(batch.column(c).to_pylist() for c in ("id", "n_words", "digest", "text", "hits"))):
-                if hits:
-                    gone = np.zeros(n + 1, np.int64)
-                    for hit in hits:
-                        for i, owner in enumerate(hit["owners"]):
-                            if owner is not None and owner < key:
-                                gone[hit["at"] + i] += 1
-                                gone[hit["at"] + i + WINDOW] -= 1
-                    keep = np.cumsum(gone)[:n] == 0
-                    kept = b" ".join([w for w, k in zip(text.encode().split(), keep) if k])
-                    rows.append((key, n, n - int(keep.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
-                else:
-                    rows.append((key, n, 0, digest, text))
-            if rows:
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                    names=["id", "n_words", "n_removed", "kept_sha256", "kept_text"],
-                )
-
-    return docs.select("id", "n_words", "digest", "text", "hits").mapInArrow(
-        run, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
-    )
-
-
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", whole_texts: bool = False) -> DataFrame:
-    """(key, n_words, n_removed, kept_sha256, kept_text) of every document.
+            offset = 0
+            for part in slices(batch.column("text")):
+                here = batch.slice(offset, len(part))
+                offset += len(part)
+                rows = []
+                for key, text, hits in zip(here.column("id").to_pylist(), part.to_pylist(), here.column("hits").to_pylist()):
+                    each = (text or "").encode().split()  # splits at the same white space as words()
+                    n = len(each)
+                    if hits:
+                        gone = np.zeros(n + 1, np.int64)
+                        for hit in hits:
+                            for i, owner in enumerate(hit["owners"]):
+                                if owner is not None and owner < key:
+                                    gone[hit["at"] + i] += 1
+                                    gone[hit["at"] + i + WINDOW] -= 1
+                        each = [w for w, g in zip(each, np.cumsum(gone)[:n].tolist()) if not g]
+                    kept = b" ".join(each)
+                    rows.append((n, n - len(each), hashlib.sha256(kept).hexdigest(), text if len(each) == n else kept.decode()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([here.column("id"), here.column("carried"), *columns], names=["id", "carried", *added.names])
+
+    docs = docs.select("id", "carried", "text", "hits")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields[:2], *added.fields]))
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, carried, n_words, n_removed, kept_sha256, kept_text) of every document.
 
     A word goes if it lies in a window of 13 words that also occurs in a document with a smaller key;
     all windows are judged on the input. ``kept_text`` has the remaining words with one space between
-    them where something was removed. Other documents have their text there if ``whole_texts`` is set
-    or a passage of theirs was looked at, and NULL otherwise. ``kept_sha256`` is the digest of the
-    remaining words in any case. A NULL text has no words. Keys are unique integers.
+    them where something was removed, and the text as it was elsewhere. ``kept_sha256`` is the digest
+    of the remaining words joined by one space. ``carried`` holds the document's other columns. A NULL
+    text has no words. Keys are unique integers.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    shared = _seeds(docs).groupBy("anchor").agg(F.count("*").alias("documents")).where("documents > 1")
+    others = [F.col(c) for c in docs.columns if c not in (key, text)]
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("carried"))
+    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     marks = (
-        _seeds(docs)
-        .join(shared, "anchor")
+        _seeds(docs, buckets)
+        .join(_repeated_anchors(docs, buckets), "anchor")
         .groupBy("id")
         .agg(
             F.collect_list("anchor").alias("repeated"),
@@ -256,15 +299,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wh
         )
     )
     path = f"{work_dir(spark, 'passages')}/rows"
-    _passages(docs.join(marks, "id", "left"), whole_texts).write.option("compression", "zstd").parquet(path)
+    _passages(docs.join(marks, "id"), buckets).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
-    passages = stored.where("words IS NOT NULL").select("anchor", "passage", "low", "high", "words")
     hits = (
         stored.where("at IS NOT NULL")
         .select("id", "at", "passage")
-        .join(_located(passages), "passage")
+        .join(_located(stored.where("words IS NOT NULL").drop("id", "at")), "passage")
         .where(F.exists("owners", lambda o: o < F.col("id")))
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", "owners")).alias("hits"))
     )
-    return _without(stored.where("digest IS NOT NULL").join(hits, "id", "left")).withColumnRenamed("id", key)
+    return _without(docs.join(hits, "id", "left")).withColumnRenamed("id", key)

@@ -98,7 +98,7 @@ def test_repeated_passages(docs, monkeypatch, common):
             if seen.setdefault(tuple(words[at : at + 13]), i) < i:
                 gone |= set(range(at, at + 13))
         want.append((len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    rows = repeated_phrases.without_repeats(docs(texts), whole_texts=True).orderBy("doc_id").collect()
+    rows = repeated_phrases.without_repeats(docs(texts)).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_removed, " ".join((r.kept_text or "").split())) for r in rows] == want
 
 
