@@ -2,9 +2,9 @@
 
 A window is 13 consecutive words. Windows that hold the same words also hold the same smallest hash of
 six words in a row, their anchor. Only anchors that occur in several documents can belong to repeated
-windows, so only the passages around those leave their documents. Passages with one anchor meet in one
-shard. There the repeated windows are compiled into an Aho-Corasick automaton, which then finds every
-occurrence in the shard's passages.
+windows, so only the passages around those leave their documents. Of equal texts only the first is
+looked at; the others go whole. Passages with one anchor meet in one shard. There the repeated windows
+are compiled into an Aho-Corasick automaton, which then finds every occurrence in the shard's passages.
 """
 
 from __future__ import annotations
@@ -99,6 +99,13 @@ def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     )
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """(id, copies, original) of documents whose whole text occurs several times; the original has the smallest id."""
+    named = docs.where("text IS NOT NULL").select("id", F.unhex(F.md5("text")).alias("name"))
+    groups = named.groupBy("name").agg(F.count("*").alias("copies"), F.min("id").alias("original")).where("copies > 1")
+    return named.join(groups, "name").select("id", "copies", "original")
+
+
 def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
     """(id, anchor) of every document, each anchor once."""
 
@@ -256,10 +263,13 @@ def _without(docs: DataFrame) -> DataFrame:
                 here = batch.slice(offset, len(part))
                 offset += len(part)
                 rows = []
-                for key, text, hits in zip(here.column("id").to_pylist(), part.to_pylist(), here.column("hits").to_pylist()):
+                ids, found, copied = (here.column(c).to_pylist() for c in ("id", "hits", "copied"))
+                for key, text, hits, copy in zip(ids, part.to_pylist(), found, copied):
                     each = (text or "").encode().split()  # splits at the same white space as words()
                     n = len(each)
-                    if hits:
+                    if copy and n >= WINDOW:
+                        each = []
+                    elif hits:
                         gone = np.zeros(n + 1, np.int64)
                         for hit in hits:
                             for i, owner in enumerate(hit["owners"]):
@@ -272,7 +282,7 @@ def _without(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([here.column("id"), here.column("carried"), *columns], names=["id", "carried", *added.names])
 
-    docs = docs.select("id", "carried", "text", "hits")
+    docs = docs.select("id", "carried", "text", "hits", "copied")
     return docs.mapInArrow(run, StructType([*docs.schema.fields[:2], *added.fields]))
 
 
@@ -289,14 +299,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     others = [F.col(c) for c in docs.columns if c not in (key, text)]
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("carried"))
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = _copies(docs)
+    # an anchor in more documents than a text has copies is also in another text
     marks = (
         _seeds(docs, buckets)
         .join(_repeated_anchors(docs, buckets), "anchor")
         .groupBy("id")
-        .agg(
-            F.collect_list("anchor").alias("repeated"),
-            F.collect_list(F.when(F.col("documents") > COMMON, F.col("anchor"))).alias("common"),
-        )
+        .agg(F.collect_list(F.struct("anchor", "documents")).alias("found"))
+        .join(copies, "id", "left")
+        .where("original IS NULL OR original = id")
+        .withColumn("found", F.expr("filter(found, f -> f.documents > coalesce(copies, 1))"))
+        .where("size(found) > 0")
+        .select("id", F.col("found.anchor").alias("repeated"), F.expr(f"filter(found, f -> f.documents > {COMMON}).anchor").alias("common"))
     )
     path = f"{work_dir(spark, 'passages')}/rows"
     _passages(docs.join(marks, "id"), buckets).write.option("compression", "zstd").parquet(path)
@@ -309,4 +323,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", "owners")).alias("hits"))
     )
-    return _without(docs.join(hits, "id", "left")).withColumnRenamed("id", key)
+    copied = copies.where("id > original").select("id", F.lit(True).alias("copied"))
+    return _without(docs.join(hits, "id", "left").join(copied, "id", "left")).withColumnRenamed("id", key)
