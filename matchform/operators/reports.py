@@ -73,6 +73,42 @@ def results_report(predictions: DataFrame, games: DataFrame, as_of) -> DataFrame
     )
 
 
+def prediction_accuracy_by_week(predictions: DataFrame, games: DataFrame, past_games: DataFrame) -> DataFrame:
+    """Share of correct picks per week (from Monday) and team, and over all games as team 'All'.
+
+    Only finished games count; a game in both lists counts as it is in ``games``. A missing pick is wrong.
+    """
+    columns = ["id", "status", "home_team_score", "visitor_team_score"]
+    known = games.select(columns).union(past_games.join(games, "id", "left_anti").select(columns))
+    final = known.where("status = 'Final'").dropDuplicates(["id"]).drop("status")
+    margin = F.col("home_team_score") - F.col("visitor_team_score")
+    winner = F.when(margin > 0, F.col("home_team")).when(margin < 0, F.col("away_team")).when(margin == 0, F.lit("Tie"))
+    graded = predictions.join(final, F.col("game_id") == F.col("id")).where(margin.isNotNull()).select(
+        F.date_trunc("week", "date").cast("date").alias("week_start"),
+        F.explode(F.array(F.lit("All"), "home_team", "away_team")).alias("team"),
+        F.coalesce(F.col("predicted_winner") == winner, F.lit(False)).alias("right"),
+    )
+    counted = graded.where("team IS NOT NULL").groupBy("week_start", "team").agg(
+        F.count("*").alias("games"), F.count_if("right").alias("correct")
+    )
+    return counted.withColumn("accuracy", F.col("correct") / F.col("games"))
+
+
+def season_standings(team_game: DataFrame) -> DataFrame:
+    """Wins, losses and point differential per season and team; a tie is a loss for both sides."""
+    scored = team_game.where("point_diff IS NOT NULL")
+    newest = F.when(F.col("team_name").isNotNull(), F.struct("date", "game_id"))
+    won = F.col("game_won") == 1
+    return scored.groupBy("season", "team_id").agg(
+        F.max_by("team_name", newest).alias("team_name"),
+        F.count("*").alias("games"),
+        F.count_if(won).alias("wins"),
+        F.count_if(~won).alias("losses"),
+        (F.count_if(won) / F.count("*")).alias("win_share"),
+        F.sum(F.when(won, F.col("point_diff")).otherwise(-F.col("point_diff"))).cast("long").alias("point_differential"),
+    )
+
+
 def recent_player_pie(advanced_stats: DataFrame, seasons: int = 2) -> DataFrame:
     """Mean impact estimate per (player_team_id, player) over the latest ``seasons`` seasons.
 
@@ -80,9 +116,10 @@ def recent_player_pie(advanced_stats: DataFrame, seasons: int = 2) -> DataFrame:
     The latest season is a one-row aggregate broadcast to every task.
     """
     latest = F.broadcast(advanced_stats.agg(F.max("game_season").alias("_latest")))
-    rows = advanced_stats.dropDuplicates(["id"]).crossJoin(latest).where(
+    recent = advanced_stats.crossJoin(latest).where(
         (F.col("game_season") <= F.col("_latest")) & (F.col("game_season") > F.col("_latest") - seasons)
     )
+    rows = recent.dropDuplicates(["id"])
     return rows.groupBy("player_team_id", "player_id").agg(
         F.count(F.lit(1)).alias("games"), F.avg(nan_to_null(F.col("pie"))).alias("mean_pie")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import reports
+from matchform.plans import features
 from matchform.sources.sinks import VersionedTable
 from matchform.sources.tables import DataSet
 
@@ -16,6 +17,17 @@ def distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_teams(DataSet(spark, data_dir).games)
 
 
+def prediction_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of correct stored picks per week, overall and per team."""
+    ds = DataSet(spark, data_dir)
+    return reports.prediction_accuracy_by_week(ds.table("predictions"), ds.games, ds.table("past_games"))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins, losses and point differential of every team in every season."""
+    return reports.season_standings(features.team_game(spark, data_dir))
+
+
 def recent_player_pie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean impact estimate per player and team over the latest two seasons."""
     return reports.recent_player_pie(DataSet(spark, data_dir).advanced_stats)
