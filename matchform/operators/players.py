@@ -76,6 +76,39 @@ def importance(df: DataFrame, n: int = ROLLING_GAMES, weights: dict[str, float]
     return total
 
 
+def played_or_missed(box: DataFrame, adv: DataFrame, absence_threshold: float = 5.0) -> DataFrame:
+    """Player-game lines with advanced metrics as joined and the absence flag, without idle rows."""
+    lines = with_minutes(distinct_lines(box.repartition("player_id")))
+    joined = join_advanced(lines, distinct_advanced(adv.repartition("player_id")))
+    joined = joined.withColumns({c: F.coalesce(nan_to_null(F.col(c)), F.lit(0.0)) for c in SHOOTING_PERCENTAGES})
+    joined = joined.withColumn(
+        "joined_ids", F.col("game_id").isNotNull() & F.col("team_id").isNotNull()
+    )
+    flagged = flag_absences(joined, absence_threshold)
+    return flagged.where(F.col("is_absent") | (F.col("minutes") != 0))
+
+
+def current_form(lines: DataFrame, roster: DataFrame, injuries: DataFrame, n: int = ROLLING_GAMES) -> DataFrame:
+    """Every roster player's form over the latest ``n`` of ``lines``, the importance it gives, and an injury mark."""
+    newest = Window.partitionBy("player_id").orderBy(F.col("date").desc(), F.col("game_id").desc())
+    form = lines.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= n).groupBy("player_id").agg(
+        F.count("*").alias("games"),
+        F.max("date").alias("last_game"),
+        *[F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"{c}_rolling{n}") for c in FORM_COLUMNS],
+    )
+    hurt = injuries.select("player_id").distinct().withColumn("_hurt", F.lit(True))
+    named = roster.select(F.col("id").alias("player_id"), "first_name", "last_name", "team_id", "team_full_name")
+    joined = named.join(form, "player_id", "left").join(hurt, "player_id", "left")
+    return joined.select(
+        *named.columns,
+        F.coalesce("_hurt", F.lit(False)).alias("injured"),
+        F.coalesce("games", F.lit(0)).cast("long").alias("games"),
+        "last_game",
+        *[f"{c}_rolling{n}" for c in FORM_COLUMNS],
+        importance(joined, n).alias("player_importance"),
+    )
+
+
 def build_player_game(box: DataFrame, adv: DataFrame, absence_threshold: float = 5.0) -> DataFrame:
     """Cleaned player-game rows with every column the team roll-up and features need.
 
@@ -94,14 +127,7 @@ def build_player_game(box: DataFrame, adv: DataFrame, absence_threshold: float =
     that partitioning without another shuffle. The game id recovery shuffles
     by game (date and both teams), which the team roll-up reuses.
     """
-    lines = with_minutes(distinct_lines(box.repartition("player_id")))
-    joined = join_advanced(lines, distinct_advanced(adv.repartition("player_id")))
-    joined = joined.withColumns({c: F.coalesce(nan_to_null(F.col(c)), F.lit(0.0)) for c in SHOOTING_PERCENTAGES})
-    joined = joined.withColumn(
-        "joined_ids", F.col("game_id").isNotNull() & F.col("team_id").isNotNull()
-    )
-    flagged = flag_absences(joined, absence_threshold)
-    kept = flagged.where(F.col("is_absent") | (F.col("minutes") != 0))
+    kept = played_or_missed(box, adv, absence_threshold)
     formed = trailing_mean_columns(kept, "player_id", FORM_COLUMNS, order=("date", "game_id"))
     formed = formed.withColumn("player_importance", importance(formed))
     game = Window.partitionBy("date", "home_team_id", "visitor_team_id")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchform.operators import reports
+from matchform.operators import players, reports
 from matchform.plans import features
 from matchform.sources.sinks import VersionedTable
 from matchform.sources.tables import DataSet
@@ -28,6 +29,13 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.season_standings(features.team_game(spark, data_dir))
 
 
+def player_form_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every roster player's trailing form and importance as of a day, with an injury mark."""
+    ds, day = DataSet(spark, data_dir), F.lit(as_of).cast("date")
+    lines = players.played_or_missed(ds.box_scores.where(F.col("date") < day), ds.advanced_stats.where(F.col("game_date") < day))
+    return players.current_form(lines, ds.active_players, ds.player_injuries)
+
+
 def recent_player_pie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean impact estimate per player and team over the latest two seasons."""
     return reports.recent_player_pie(DataSet(spark, data_dir).advanced_stats)

@@ -1,10 +1,10 @@
-"""Hand-worked standings and weekly accuracy of picks; all teams and games are made up."""
+"""Hand-worked standings, weekly accuracy of picks and player form; all teams and games are made up."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from matchform.operators import reports
+from matchform.operators import players, reports
 
 
 def test_season_standings(spark):
@@ -33,3 +33,19 @@ def test_prediction_accuracy_by_week(spark):
         (monday, "All", 2, 1, 0.5), (monday, "A", 2, 1, 0.5), (monday, "B", 1, 1, 1.0), (monday, "C", 1, 0, 0.0),
         (first, "All", 1, 1, 1.0), (first, "B", 1, 1, 1.0), (first, "C", 1, 1, 1.0),
     }
+
+
+def test_current_form(spark):
+    start = dt.date(2024, 1, 1)
+    lines = [(1, start + dt.timedelta(i), i, float(i), 0.5 if i % 2 else None, 10.0, 2.0, i) for i in range(17)]
+    lines = spark.createDataFrame(
+        lines, "player_id long, date date, game_id long, minutes double, pie double, usage_percentage double, net_rating double, pts int"
+    )
+    roster = spark.createDataFrame(
+        [(1, "A", "B", 5, "Team"), (2, "C", "D", None, None)], "id long, first_name string, last_name string, team_id long, team_full_name string"
+    )
+    hurt = spark.createDataFrame([(2,), (2,)], "player_id long")
+    one, two = players.current_form(lines, roster, hurt).orderBy("player_id").collect()
+    assert tuple(one)[5:13] == (False, 15, dt.date(2024, 1, 17), 9.0, 0.5, 10.0, 2.0, 9.0)
+    assert abs(one.player_importance - (0.4 * 9 + 0.2 * 0.5 + 0.15 * 10 + 0.15 * 2 + 0.1 * 9)) < 1e-12
+    assert tuple(two)[5:] == (True, 0, None, *[None] * 6)
