@@ -94,7 +94,7 @@ def find_secrets(text: str, min_log_guesses: float = 9.0) -> list[Finding]:
     """All findings in one text, by start and then by kind.
 
     A value in a wider credential context is added as ``guess`` if it needs at least
-    10**``min_log_guesses`` guesses and lies outside the findings of fixed format.
+    10**``min_log_guesses`` guesses, unless a finding of fixed format covers it whole.
     """
     found: list[Finding] = []
     low = text.lower()
@@ -107,20 +107,22 @@ def find_secrets(text: str, min_log_guesses: float = 9.0) -> list[Finding]:
     found += (Finding("hex", m.start(), m.end(), None) for m in _HEX.finditer(text))
     if any(hint in low for hint in _HINTS):
         fixed = sorted((f.start, f.end) for f in found)
-        at = 0
+        at = covered = 0
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            while at < len(fixed) and fixed[at][1] <= start:
+            while at < len(fixed) and fixed[at][0] <= start:
+                covered = max(covered, fixed[at][1])
                 at += 1
-            if at < len(fixed) and fixed[at][0] < end:
+            if end <= covered or end - start < 6:
                 continue
             cost = log_guesses(text[start:end])
-            if end - start >= 6 and cost >= min_log_guesses:
+            if cost >= min_log_guesses:
                 found.append(Finding("guess", start, end, cost))
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
 
 def _pieces(text: str, findings: list[Finding], mark: str) -> Iterator[str]:
+    """The text with one mark for each stretch of overlapping findings."""
     at = 0
     for f in findings:
         if f.start >= at:
