@@ -103,11 +103,11 @@ def document_quality_rules(spark: SparkSession, data_dir: str, threshold: float
     """Text statistics of every document and whether it passes the quality rules.
 
     A document fails outright with under 20 words or when over 30 % of its words lie in repeated
-    runs. The others are kept if their n-grams are not clearly rarer in texts of trusted quality
-    (up to 20,000 of them) than in the corpus as a whole.
+    runs. The others are kept if their n-grams are not clearly rarer in the texts of trusted quality
+    than in the corpus as a whole.
     """
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    trusted = labelled_sample(docs, labels.where("quality = 1"), "quality", per_label=20_000)
+    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
     ratio = corpus_ratio.log_ratio(corpus_ratio.gram_counts(trusted), corpus_ratio.gram_counts(docs))
     measured = docs.select("doc_id", corpus_ratio.text_statistics("text", ratio, spark).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matchform.llm import corpus_ratio, language_id, quality_votes, toxicity
-from matchform.llm.labelled import labelled_sample
+from matchform.llm import corpus_ratio, jobs, language_id, quality_votes, toxicity
+from matchform.llm.labelled import held_out, labelled_sample
 
 from .conftest import prose
 
@@ -69,6 +70,16 @@ def test_ratio_separates_trusted_from_other_texts(spark, docs):
     assert rows[0][0] > 0 > rows[1][0]
 
 
+def test_every_trusted_text_counts(spark, docs, tmp_path):
+    frame = docs([prose(i, 40) for i in range(200)]).withColumn("apart", held_out("doc_id"))
+    rare = F.translate("text", "abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувшхыз")
+    frame = frame.withColumn("text", F.when(F.col("apart"), rare).otherwise(F.col("text")))
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    frame.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert frame.where("apart").count() > 10
+    assert jobs.document_quality_rules(spark, str(tmp_path)).where("NOT kept").count() == 0
+
+
 @pytest.mark.parametrize("per_label", [3, 50])
 def test_sample_is_bounded_and_repeatable(spark, docs, per_label):
     frame = docs([f"t{i}" for i in range(200)])
