@@ -10,6 +10,7 @@ are compiled into an Aho-Corasick automaton, which then finds every occurrence i
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -30,6 +31,8 @@ COMMON = 1000
 SHARD_PASSAGES = 20_000
 #: Passages, and anchors, that a task holds before it hands them on.
 MOST_TOLD, MOST_COUNTED = 150_000, 2_000_000
+#: A word in UTF-8, between the same white space as words() knows.
+_WORD = re.compile(rb"[^ \t-\r]+")
 
 
 def anchors(texts: pa.Array, buckets: int) -> tuple:
@@ -251,6 +254,17 @@ def _located(passages: DataFrame) -> DataFrame:
     )
 
 
+def cut(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without its marked words and the white space between two of them; all else stays as it is."""
+    spans = np.array([m.span() for m in _WORD.finditer(text)])
+    edge = np.diff(gone.astype(np.int8), prepend=0, append=0)
+    kept, at = [], 0
+    for start, end in zip(spans[edge[:-1] == 1, 0].tolist(), spans[edge[1:] == -1, 1].tolist()):
+        kept.append(text[at:start])
+        at = end
+    return b"".join([*kept, text[at:]])
+
+
 def _without(docs: DataFrame) -> DataFrame:
     """Take the found windows out of the texts."""
     added = StructType.fromDDL("n_words long, n_removed long, kept_sha256 string, kept_text string")
@@ -265,10 +279,11 @@ def _without(docs: DataFrame) -> DataFrame:
                 rows = []
                 ids, found, copied = (here.column(c).to_pylist() for c in ("id", "hits", "copied"))
                 for key, text, hits, copy in zip(ids, part.to_pylist(), found, copied):
-                    each = (text or "").encode().split()  # splits at the same white space as words()
-                    n = len(each)
+                    raw = (text or "").encode()
+                    each = raw.split()  # splits at the same white space as words()
+                    n, left = len(each), text
                     if copy and n >= WINDOW:
-                        each = []
+                        each, left = [], ""
                     elif hits:
                         gone = np.zeros(n + 1, np.int64)
                         for hit in hits:
@@ -276,9 +291,10 @@ def _without(docs: DataFrame) -> DataFrame:
                                 if owner is not None and owner < key:
                                     gone[hit["at"] + i] += 1
                                     gone[hit["at"] + i + WINDOW] -= 1
-                        each = [w for w, g in zip(each, np.cumsum(gone)[:n].tolist()) if not g]
-                    kept = b" ".join(each)
-                    rows.append((n, n - len(each), hashlib.sha256(kept).hexdigest(), text if len(each) == n else kept.decode()))
+                        gone = np.cumsum(gone)[:n] > 0
+                        each = [w for w, g in zip(each, gone.tolist()) if not g]
+                        left = cut(raw, gone).decode() if each else ""
+                    rows.append((n, n - len(each), hashlib.sha256(b" ".join(each)).hexdigest(), left))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([here.column("id"), here.column("carried"), *columns], names=["id", "carried", *added.names])
 
@@ -290,8 +306,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """(key, carried, n_words, n_removed, kept_sha256, kept_text) of every document.
 
     A word goes if it lies in a window of 13 words that also occurs in a document with a smaller key;
-    all windows are judged on the input. ``kept_text`` has the remaining words with one space between
-    them where something was removed, and the text as it was elsewhere. ``kept_sha256`` is the digest
+    all windows are judged on the input. ``kept_text`` is the text without the removed passages; line
+    breaks and other white space around them stay. ``kept_sha256`` is the digest
     of the remaining words joined by one space. ``carried`` holds the document's other columns. A NULL
     text has no words. Keys are unique integers.
     """

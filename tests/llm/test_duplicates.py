@@ -102,6 +102,14 @@ def test_repeated_passages(docs, monkeypatch, common):
     assert [(r.n_words, r.n_removed, " ".join((r.kept_text or "").split())) for r in rows] == want
 
 
+def test_layout_around_a_passage_stays(docs):
+    shared = prose(7, 20)
+    layout = "Name\té  Count\n  one\t1\n\n{}\n\n    if x:\n        go()\n"
+    texts = [shared, layout.format(shared.replace(" ", "\n", 3)), f"{shared}\n", layout]
+    rows = repeated_phrases.without_repeats(docs(texts)).orderBy("doc_id").collect()
+    assert [r.kept_text for r in rows] == [shared, layout.format(""), "", layout]
+
+
 def test_tables_without_rows(spark, docs):
     empty = docs([""]).limit(0)
     assert jaccard_join.similar_texts(empty).count() == repeated_phrases.without_repeats(empty).count() == 0
