@@ -103,10 +103,10 @@ def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _copies(docs: DataFrame) -> DataFrame:
-    """(id, copies, original) of documents whose whole text occurs several times; the original has the smallest id."""
+    """(id, copies, original), once for each id, of texts that occur several times; the original has the smallest id."""
     named = docs.where("text IS NOT NULL").select("id", F.unhex(F.md5("text")).alias("name"))
     groups = named.groupBy("name").agg(F.count("*").alias("copies"), F.min("id").alias("original")).where("copies > 1")
-    return named.join(groups, "name").select("id", "copies", "original")
+    return named.join(groups, "name").select("id", "copies", "original").dropDuplicates(["id"])
 
 
 def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
@@ -309,7 +309,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     all windows are judged on the input. ``kept_text`` is the text without the removed passages; line
     breaks and other white space around them stay. ``kept_sha256`` is the digest
     of the remaining words joined by one space. ``carried`` holds the document's other columns. A NULL
-    text has no words. Keys are unique integers.
+    text has no words. Keys are integers; a row that comes several times comes out as often.
     """
     spark = docs.sparkSession
     others = [F.col(c) for c in docs.columns if c not in (key, text)]

@@ -110,6 +110,12 @@ def test_layout_around_a_passage_stays(docs):
     assert [r.kept_text for r in rows] == [shared, layout.format(""), "", layout]
 
 
+def test_rows_that_come_several_times(docs):
+    texts = docs([prose(1, 40), prose(1, 40), prose(2, 40)])
+    rows = repeated_phrases.without_repeats(texts.union(texts).union(texts)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(0, 0)] * 3 + [(1, 40)] * 3 + [(2, 0)] * 3
+
+
 def test_tables_without_rows(spark, docs):
     empty = docs([""]).limit(0)
     assert jaccard_join.similar_texts(empty).count() == repeated_phrases.without_repeats(empty).count() == 0
