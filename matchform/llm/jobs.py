@@ -36,8 +36,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda f: f.kind == kind)).cast("long")
 
-    docs = _table(spark, data_dir, "documents").select("doc_id", secret_scan.secrets("text").alias("found"))
-    return docs.withColumn("base", F.filter("found", lambda f: f.kind != "guess")).select(
+    docs = _table(spark, data_dir, "documents")
+    scanned = docs.select("doc_id", secret_scan.secrets("text", secret_scan.frequent_words(docs)).alias("found"))
+    return scanned.withColumn("base", F.filter("found", lambda f: f.kind != "guess")).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(places("base"), 256).alias("base_sha256"),

@@ -1,7 +1,7 @@
 """Finding credentials in text: fixed formats, and values in a credential context that are hard to guess.
 
-The second kind is judged by what an informed attacker would need. A value is cut into common words,
-dates, repeats, keyboard walks and spans to be tried character by character, in the way that takes
+The second kind is judged by what an informed attacker would need. A value is cut into common words
+(those that attackers try first, and those frequent in the corpus), dates, repeats, keyboard walks and spans to be tried character by character, in the way that takes
 the fewest guesses overall. ``password: letmein2019`` is cheap, ``pwd = "c7#Vq!9z.Lw"`` is not.
 """
 
@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.session import materialize
+
 #: Kinds of findings; at one place they are listed in this order.
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -25,8 +29,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Wider contexts: more names, values in quotes with any characters, and passwords inside addresses.
+#: ``pass`` alone also ends ordinary words (compass), so it has to start a word or follow a usual prefix.
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|private[_-]?key|auth)["']?"""
+    r"""(?:pass(?:word|wd|phrase|code)|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=P)))(?:db|pg|(?:my)?sql|root|admin|user|smtp|ftp|e?mail|key)?pass"""
+    r"""|pwd|secret|token|credentials?|api[_-]?key|private[_-]?key|auth)["']?"""
     r"""[\x20\t]*(?:[:=]|=>)[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))"""
     r"""|://[^\s/:@]+:([^\s/@]+)@""",
     re.IGNORECASE | re.ASCII,
@@ -40,10 +46,14 @@ COMMON_WORDS = (
     " qwerty abc example sample your my the this here value token key none null true false undefined required"
     " redacted hidden placeholder insert enter"
 ).split()
+_COMMON_RANKS = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
+#: Most words of a corpus that are ranked, about 10 MB in each task, and most that a task counts before it hands them on.
+MOST_WORDS, MOST_COUNTED = 100_000, 300_000
 _KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv")
 _WALKS = (*_KEYBOARD, *(row[::-1] for row in _KEYBOARD))
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)[01]?\d\1[0-3]?\d)?|[0-3]?\d([-/._])[01]?\d\2(?:19|20)?\d\d")
 _LONGEST_PATTERN = 24
+_WORD = re.compile(rf"\b[^\W\d_]{{3,{_LONGEST_PATTERN}}}\b")
 
 
 class Finding(NamedTuple):
@@ -61,13 +71,48 @@ def _alphabet(char: str) -> int:
     return 26 if char.isascii() and char.isalpha() else 33 if char.isascii() else 100
 
 
-def log_guesses(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs.
+def frequent_words(docs: DataFrame, text: str = "text", most: int = MOST_WORDS) -> Broadcast:
+    """Ranks, from 1, of the common words and then of the up to ``most`` words that most documents have.
+
+    Words that a single document has are left out, and so is what stands in a credential context: a
+    secret must not become easy to guess by being in the corpus. Of words tied for the last places
+    all are left out.
+    """
+
+    def count(batches):
+        held: Counter[str] = Counter()
+        for batch in batches:
+            for each in batch.column(0):
+                value = each.as_py() or ""
+                if any(hint in value.lower() for hint in _HINTS):
+                    value = _ASSIGN.sub(" ", _CONTEXT.sub(" ", value))
+                held.update(set(_WORD.findall(value.lower())))
+                if len(held) > MOST_COUNTED:
+                    yield pa.RecordBatch.from_pydict({"word": list(held), "n": list(held.values())})
+                    held.clear()
+        if held:
+            yield pa.RecordBatch.from_pydict({"word": list(held), "n": list(held.values())})
+
+    counts = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts.where("n > 1"))
+    size, least = 0, None
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        size += words
+        if size > most:
+            break
+        least = n
+    found = counts.where(F.col("n") >= least).collect() if least else []
+    ordered = [r.word for r in sorted(found, key=lambda r: (-r.n, r.word))]
+    ranks = {w: i + 1 for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *ordered]))}
+    return docs.sparkSession.sparkContext.broadcast(ranks)
+
+
+def log_guesses(value: str, rank: Mapping[str, int] = _COMMON_RANKS) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs; ``rank`` has the known words.
 
     Each position keeps the cost of the best way to reach it, so the time grows in proportion to the
     length. Every segment after the first doubles the cost, for the ways to put them together.
     """
-    rank = {w: i + 1 for i, w in enumerate(words)}
     low = value.lower()
     best = [0.0] + [math.inf] * len(value)
     join = math.log10(2)
@@ -90,7 +135,7 @@ def log_guesses(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     return best[-1]
 
 
-def find_secrets(text: str, min_log_guesses: float = 9.0) -> list[Finding]:
+def find_secrets(text: str, min_log_guesses: float = 9.0, rank: Mapping[str, int] = _COMMON_RANKS) -> list[Finding]:
     """All findings in one text, by start and then by kind.
 
     A value in a wider credential context is added as ``guess`` if it needs at least
@@ -101,7 +146,7 @@ def find_secrets(text: str, min_log_guesses: float = 9.0) -> list[Finding]:
     if any(hint in low for hint in _HINTS):
         for m in _ASSIGN.finditer(text):
             if len(m[2]) >= 6:
-                found.append(Finding("assign", m.start(), m.end(), log_guesses(m[2])))
+                found.append(Finding("assign", m.start(), m.end(), log_guesses(m[2], rank)))
     if "AKIA" in text:
         found += (Finding("access", m.start(), m.end(), None) for m in _ACCESS.finditer(text))
     found += (Finding("hex", m.start(), m.end(), None) for m in _HEX.finditer(text))
@@ -115,7 +160,7 @@ def find_secrets(text: str, min_log_guesses: float = 9.0) -> list[Finding]:
                 at += 1
             if end <= covered or end - start < 6:
                 continue
-            cost = log_guesses(text[start:end])
+            cost = log_guesses(text[start:end], rank)
             if cost >= min_log_guesses:
                 found.append(Finding("guess", start, end, cost))
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
@@ -135,26 +180,32 @@ def _pieces(text: str, findings: list[Finding], mark: str) -> Iterator[str]:
 _FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("log_guesses", pa.float64())])
 
 
-def _find_all(texts: pa.Array) -> pa.Array:
-    rows = [[f._asdict() for f in find_secrets(t.as_py() or "")] for t in texts]
-    return pa.array(rows, pa.list_(_FINDING))
+def secrets(text: str | Column, words: Broadcast | None = None) -> Column:
+    """Array of findings (kind, start, end, log_guesses) in each text; empty for NULL.
+
+    ``words`` are the corpus's ``frequent_words``; without them only the common words are known.
+    """
 
+    @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,log_guesses:double>>")
+    def find(texts: pa.Array) -> pa.Array:
+        rank = words.value if words else _COMMON_RANKS
+        rows = [[f._asdict() for f in find_secrets(t.as_py() or "", rank=rank)] for t in texts]
+        return pa.array(rows, pa.list_(_FINDING))
 
-def _redact_all(texts: pa.Array) -> pa.Array:
-    out = []
-    for t in texts:
-        text = t.as_py()
-        found = find_secrets(text) if text else []
-        out.append("".join(_pieces(text, found, "<secret>")) if found else text)
-    return pa.array(out, pa.string())
+    return find(F.col(text) if isinstance(text, str) else text)
 
 
-def secrets(text: str | Column) -> Column:
-    """Array of findings (kind, start, end, log_guesses) in each text; empty for NULL."""
-    kind = "array<struct<kind:string,start:bigint,end:bigint,log_guesses:double>>"
-    return F.arrow_udf(_find_all, kind)(F.col(text) if isinstance(text, str) else text)
+def redacted(text: str | Column, words: Broadcast | None = None) -> Column:
+    """Each text with every finding, as ``secrets`` has them, replaced by ``<secret>``; NULL stays NULL."""
 
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        rank = words.value if words else _COMMON_RANKS
+        out = []
+        for t in texts:
+            text = t.as_py()
+            found = find_secrets(text, rank=rank) if text else []
+            out.append("".join(_pieces(text, found, "<secret>")) if found else text)
+        return pa.array(out, pa.string())
 
-def redacted(text: str | Column) -> Column:
-    """Each text with every finding replaced by ``<secret>``; NULL stays NULL."""
-    return F.arrow_udf(_redact_all, "string").asNondeterministic()(F.col(text) if isinstance(text, str) else text)
+    return redact.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
