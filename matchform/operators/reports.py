@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.text import nan_to_null
+from matchform.operators.model import ordered_positions
 
 PREDICTION_COLUMNS = [
     "game_id", "date", "season", "home_team", "away_team", "game_city", "game_postseason",
@@ -45,8 +46,8 @@ def upcoming_report(predictions: DataFrame, as_of, days: int = 6, team: str = "A
     rows = predictions.where((F.col("date") >= start) & (F.col("date") <= F.date_add(start, days)))
     if team != "All":
         rows = rows.where(F.lit(team).isin(F.col("home_team"), F.col("away_team")))
-    return rows.select(
-        _position("date", "home_team", "away_team", "game_id").alias("position"),
+    return ordered_positions(rows, ["date", "home_team", "away_team", "game_id"]).select(
+        (F.col("_pos") + 1).cast("int").alias("position"),
         "game_id", "date", "home_team", "away_team", "predicted_winner",
     )
 
