@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    corpus_ratio, jaccard_join, language_id, packing, piece_codec, pivot_index, quality_votes, repeated_phrases,
-    secret_scan, toxicity,
+    corpus_ratio, jaccard_join, language_id, negative_windows, packing, piece_codec, pivot_index, quality_votes,
+    repeated_phrases, secret_scan, token_alignment, toxicity, uniform_threshold,
 )
 from .labelled import held_out, labelled_sample
 
@@ -127,3 +127,25 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left in every document once passages of 13 words or more that an earlier document has are removed."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_phrases.without_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by inner product."""
+    return uniform_threshold.top_k(_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five best matches of its label: ten close rows of other labels.
+
+    Every seventh embedding first moves on to the next of the ten labels, so that some close neighbours differ in label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negative_windows.hard_negatives(_table(spark, data_dir, "embeddings").withColumn("label", moved), "vec_id % 100 = 0")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    files = (_tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.link_statistics(_table(spark, data_dir, "documents"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links"
+    )
