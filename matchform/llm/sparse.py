@@ -20,7 +20,7 @@ class Rows(NamedTuple):
     @property
     def row(self) -> np.ndarray:
         """The row of every entry."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        return np.repeat(np.arange(len(self.first) - 1, dtype=np.int32), np.diff(self.first))
 
 
 def incidence(first: np.ndarray, column: np.ndarray, width: int) -> Rows:
@@ -29,9 +29,12 @@ def incidence(first: np.ndarray, column: np.ndarray, width: int) -> Rows:
 
 
 def transposed(matrix: Rows) -> Rows:
-    order = np.argsort(matrix.column, kind="stable")
+    row, value = matrix.row, matrix.value
+    if (matrix.column[1:] < matrix.column[:-1]).any():
+        order = np.argsort(matrix.column, kind="stable")
+        row, value = row[order], value[order]
     first = np.concatenate([[0], np.cumsum(np.bincount(matrix.column, minlength=matrix.width))])
-    return Rows(first, matrix.row[order], matrix.value[order], len(matrix.first) - 1)
+    return Rows(first, row, value, len(matrix.first) - 1)
 
 
 def product(left: Rows, right: Rows) -> Rows:
@@ -41,9 +44,14 @@ def product(left: Rows, right: Rows) -> Rows:
     up to one entry of row i. Memory follows ``product_size``.
     """
     called = np.diff(right.first)[left.column]
-    column = take_runs(right.column, right.first[left.column], called)
-    value = take_runs(right.value, right.first[left.column], called) * np.repeat(left.value, called)
-    place = np.repeat(left.row, called) * right.width + column
+    if (called == 1).all():  # nothing to repeat
+        at = right.first[left.column]
+        row, column, value = left.row, right.column[at], right.value[at] * left.value
+    else:
+        row = np.repeat(left.row, called)
+        column = take_runs(right.column, right.first[left.column], called)
+        value = take_runs(right.value, right.first[left.column], called) * np.repeat(left.value, called)
+    place = row * np.int64(right.width) + column
     if (place[1:] < place[:-1]).any():
         order = np.argsort(place, kind="stable")
         place, value = place[order], value[order]

@@ -25,7 +25,7 @@ from .packing import END_OF_TEXT, ByteEncoder
 from .sparse import Rows, incidence, product, product_size, transposed
 from .text_arrays import slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: A character that is a token of its own before a space.
 _LEAD = "~"
 
@@ -49,7 +49,7 @@ class Alignment(NamedTuple):
     def overlaps(self) -> Rows:
         """A tokens by B tokens: how many bytes each pair shares."""
         size = int(self.a.end[-1]) if len(self.a.end) else 0
-        a, b = (incidence(np.concatenate([[0], t.end]), np.arange(size), size) for t in (self.a, self.b))
+        a, b = (incidence(np.concatenate([[0], t.end]), np.arange(size, dtype=np.int32), size) for t in (self.a, self.b))
         return product(a, transposed(b))
 
     def _groups(self) -> tuple[Rows, Rows]:
@@ -102,9 +102,10 @@ class Tokenizers:
         """SHA-256 of each text's groups, written ``a1,a2|b1;a3|b2,b3``; an empty string for a text without tokens."""
         a, b, a_group, b_group = found
         a_last, b_last = (np.diff(g, append=-1) != 0 for g in (a_group, b_group))
+        a_before, b_before = (np.concatenate([[0], np.cumsum(np.bincount(g))]) for g in (a_group, b_group))
         codes = np.empty(len(a.id) + len(b.id), np.int64)
-        codes[np.arange(len(a.id)) + np.searchsorted(b_group, a_group)] = a.id + a_last * len(self.a.size)
-        codes[np.arange(len(b.id)) + np.searchsorted(a_group, b_group, "right")] = (
+        codes[np.arange(len(a.id)) + b_before[a_group]] = a.id + a_last * len(self.a.size)
+        codes[np.arange(len(b.id)) + a_before[b_group + 1]] = (
             b.id + 2 * len(self.a.size) + b_last * len(self.b_size)
         )
         first = (a.first + b.first).tolist()

@@ -3,8 +3,8 @@
 A vector's score is the sum of its scores in several slices of the dimensions, and each slice has a
 score list of its own. First every list hands in its highest entries; their full scores give a
 cutoff that the k best are sure to reach. A row that reaches it has at least an equal share of it in
-one of the lists, so every list then hands in only the entries from that share on. What these lack
-from the other lists is looked up in the end.
+one of the lists, so every list then hands in only the entries from that share on. In the end the
+rows named by any list are scored in full.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from matchform.session import materialize
 from .vector_blocks import block_count, block_of, dealt, in_every_block, inner, matrix, meetings, whole_vectors
 
 LISTS = 2
-_KEYS = ["size", "list", "block"]
-_ENTRIES = "query long, size int, list int, block int, items array<long>, scores array<long>"
 
 
 def _sliced(rows: DataFrame, lists: int) -> DataFrame:
@@ -31,11 +29,15 @@ def _sliced(rows: DataFrame, lists: int) -> DataFrame:
     return apart.withColumn("vector", F.slice("vector", start + 1, end - start))
 
 
-def _entries(items: DataFrame, queries: DataFrame, pick) -> DataFrame:
-    """What ``pick(block, queries)`` takes from each list: (query number, rows, scores) for each query."""
+def _entries(items: DataFrame, queries: DataFrame, keys: list[str], pick) -> DataFrame:
+    """(query, size, block, items, scores): what ``pick(block, queries)`` takes from each block for each query.
+
+    ``pick`` gives (query number, rows, scores).
+    """
+    kept = ["size", "block"]
 
     def run(batches):
-        for block, asked in meetings(batches, _KEYS):
+        for block, asked in meetings(batches, keys):
             found = [(q, rows, scores) for q, rows, scores in pick(block, asked) if len(rows)]
             if not found:
                 continue
@@ -44,14 +46,16 @@ def _entries(items: DataFrame, queries: DataFrame, pick) -> DataFrame:
             ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("id"), *(part.column(k) for k in _KEYS),
+                    part.column("id"), *(part.column(k) for k in kept),
                     pa.ListArray.from_arrays(ends, pa.array(block.id[np.concatenate(rows)])),
                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(scores).astype(np.int64))),
                 ],
-                names=["query", *_KEYS, "items", "scores"],
+                names=["query", *kept, "items", "scores"],
             )
 
-    return dealt(items, queries, _KEYS).mapInArrow(run, _ENTRIES)
+    return dealt(items, queries, keys).mapInArrow(
+        run, "query long, size int, block int, items array<long>, scores array<long>"
+    )
 
 
 def _highest(count: int):
@@ -69,26 +73,27 @@ def _highest(count: int):
 
 
 def _from_share(lists: int):
-    """All entries with at least an equal share of the query's cutoff."""
+    """All entries with at least an equal share of the query's cutoff; all there are without a cutoff."""
 
     def pick(block, asked):
         scores = inner(matrix(asked), block.matrix)
         cutoff = asked.column("cutoff").to_numpy(zero_copy_only=False)
-        own = asked.column("id").to_numpy()
-        for q, row in enumerate(scores):
-            rows = np.flatnonzero(row * lists >= cutoff[q]) if not np.isnan(cutoff[q]) else np.arange(len(row))
-            rows = rows[block.id[rows] != own[q]]
+        for q, (own, row) in enumerate(zip(asked.column("id").to_pylist(), scores)):
+            rows = np.flatnonzero((row * lists >= cutoff[q]) & (block.id != own))
             yield q, rows, row[rows]
 
     return pick
 
 
-def _wanted(block, asked):
-    """The entries of the rows that the query names."""
+def _in_full(block, asked):
+    """The scores of the rows that each query names, from its cutoff on."""
     order = np.argsort(block.id)
-    for q, (vector, wanted) in enumerate(zip(matrix(asked), asked.column("wanted").to_pylist())):
-        rows = order[np.searchsorted(block.id, wanted, sorter=order)]
-        yield q, rows, inner(vector[None], block.matrix[rows])[0]
+    cutoff = asked.column("cutoff").to_numpy(zero_copy_only=False)
+    wanted = asked.column("wanted")
+    for q, vector in enumerate(matrix(asked)):
+        rows = order[np.searchsorted(block.id, wanted[q].values.to_numpy(), sorter=order)]
+        scores = inner(vector[None], block.matrix[rows])[0]
+        yield q, rows[scores >= cutoff[q]], scores[scores >= cutoff[q]]
 
 
 def top_k(
@@ -96,52 +101,40 @@ def top_k(
 ) -> DataFrame:
     """(query_id, rank, key, score): the ``k`` highest inner products of each query with all other rows.
 
-    ``queries`` is a condition on the key that names the query rows. Components become
+    ``queries`` is a condition on the columns of ``vectors`` that names the query rows. Components become
     ``floor(256 * x)``. Equal scores rank by the smaller key. A query with fewer than ``k`` other rows
     gets them all. Vectors that are NULL or empty or hold a NULL or non-finite component take no part;
     vectors of different lengths are not compared; of rows with one key, the smallest vector counts.
     """
-    whole = materialize(whole_vectors(vectors.where(F.col(f"`{key}`").isNotNull()), key, vector))
+    whole = materialize(whole_vectors(vectors, key, vector))
     blocks = block_count(whole.count(), whole.sparkSession.sparkContext.defaultParallelism)
+    items = whole.withColumn("block", block_of("id", blocks))
     named = vectors.where(queries).select(F.col(f"`{key}`").cast("long").alias("id")).distinct()
-    asking = _sliced(whole.join(named, "id", "left_semi"), lists)
-    items = _sliced(whole, lists).withColumn("block", block_of("id", blocks))
-
-    def looked_up(pairs: DataFrame) -> DataFrame:
-        """(query, item, score) of (query, item, list) in the lists named."""
-        wanted = pairs.withColumn("block", block_of("item", blocks)).groupBy("query", "list", "block").agg(
-            F.collect_list("item").alias("wanted")
+    asking = whole.join(named, "id", "left_semi")
+    by_list, by_block = ["size", "list", "block"], ["size", "block"]
+    no_cutoff = F.lit(float("-inf"))
+
+    def in_full(found: DataFrame, cutoff: DataFrame | None = None) -> DataFrame:
+        """(query, item, score) of the rows found in any list, as far as they reach the cutoff."""
+        wanted = found.groupBy(F.col("query").alias("id"), "block").agg(
+            F.array_distinct(F.flatten(F.collect_list("items"))).alias("wanted")
         )
-        asked = asking.join(wanted.withColumnRenamed("query", "id"), ["id", "list"])
-        return entries(_entries(items, asked, _wanted))
-
-    def entries(packed: DataFrame) -> DataFrame:
-        one = F.explode(F.arrays_zip("items", "scores")).alias("one")
-        return packed.select("query", "list", one).select("query", "list", F.col("one.items").alias("item"), F.col("one.scores").alias("score"))
-
-    every_list = F.explode(F.sequence(F.lit(0), F.lit(lists - 1))).alias("list")
-
-    # 1. the highest entries of each list, and what they score in full
-    by_list = Window.partitionBy("query", "list").orderBy(F.desc("score"), "item")
-    high = entries(_entries(items, in_every_block(asking, blocks), _highest(k)))
-    high = high.withColumn("place", F.row_number().over(by_list)).where(F.col("place") <= k).select("query", "item").distinct()
-    full = looked_up(high.select("query", "item", every_list)).groupBy("query", "item").agg(F.sum("score").alias("score"))
-    best = F.sort_array(F.collect_list("score"), asc=False)
-    cutoff = materialize(full.groupBy("query").agg(best.alias("best")).select(F.col("query").alias("id"), F.try_element_at("best", F.lit(k)).cast("double").alias("cutoff")))
-
-    # 2. all entries that reach an equal share of the cutoff
-    asked = in_every_block(asking.join(cutoff, "id"), blocks)
-    enough = materialize(entries(_entries(items, asked, _from_share(lists))))
-
-    # 3. what is missing from the other lists
-    seen = enough.groupBy("query", "item").agg(F.sum("score").alias("score"), F.collect_list("list").alias("seen"))
-    missing = seen.select("query", "item", "seen", every_list).where(~F.array_contains("seen", F.col("list"))).select("query", "item", "list")
-    total = (
-        enough.select("query", "item", "score").unionByName(looked_up(missing).select("query", "item", "score"))
-        .groupBy("query", "item").agg(F.sum("score").alias("score"))
-        .join(cutoff.withColumnRenamed("id", "query"), "query").where("cutoff IS NULL OR score >= cutoff")
-    )
+        asked = asking.join(wanted, "id")
+        asked = asked.withColumn("cutoff", no_cutoff) if cutoff is None else asked.join(cutoff, "id")
+        one = _entries(items, asked, by_block, _in_full).select("query", F.explode(F.arrays_zip("items", "scores")).alias("one"))
+        return one.select("query", F.col("one.items").alias("item"), F.col("one.scores").alias("score"))
+
+    # 1. the highest entries of each list; the k-th best full score among them is the cutoff
+    lists_of_items, lists_of_queries = _sliced(items, lists), _sliced(asking, lists)
+    high = in_full(_entries(lists_of_items, in_every_block(lists_of_queries, blocks), by_list, _highest(k)))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "item")
-    return total.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    best = high.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    last = F.max(F.when(F.col("rank") == k, F.col("score"))).cast("double")
+    cutoff = materialize(best.groupBy(F.col("query").alias("id")).agg(F.coalesce(last, no_cutoff).alias("cutoff")))
+
+    # 2. every entry that has an equal share of the cutoff; 3. their full scores
+    asked = in_every_block(lists_of_queries.join(cutoff, "id"), blocks)
+    enough = in_full(_entries(lists_of_items, asked, by_list, _from_share(lists)), cutoff)
+    return enough.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         F.col("query").alias("query_id"), "rank", F.col("item").alias(key), "score"
     )
