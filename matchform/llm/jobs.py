@@ -108,7 +108,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str, threshold: float
     than in the corpus as a whole.
     """
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    # merged at every size: the labels of a large corpus are too many to send to each task
+    trusted = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
     ratio = corpus_ratio.log_ratio(corpus_ratio.gram_counts(trusted), corpus_ratio.gram_counts(docs))
     measured = docs.select("doc_id", corpus_ratio.text_statistics("text", ratio, spark).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

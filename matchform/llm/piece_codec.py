@@ -103,6 +103,7 @@ class PieceCodec:
     def _encode_words(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks. A word with closing punctuation takes over the ids of the bare word."""
         known: dict[str, list[int]] = {}
+        marks: dict[str, list[int]] = {}  # apart, as a mark has no space put before it
         ids, length = array("i"), []
         for chunk in chunks:
             word = chunk.rstrip(self.closing)
@@ -114,8 +115,8 @@ class PieceCodec:
             length.append(len(own))
             if word is not chunk and len(word) < len(chunk):
                 mark = chunk[len(word) :]
-                if (own := known.get("\0" + mark)) is None:
-                    own = known["\0" + mark] = self._walk(mark)
+                if (own := marks.get(mark)) is None:
+                    own = marks[mark] = self._walk(mark)
                 ids.extend(own)
                 length[-1] += len(own)
         return np.frombuffer(ids, np.int32), np.array(length, np.int64)

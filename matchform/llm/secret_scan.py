@@ -52,16 +52,21 @@ MOST_WORDS, MOST_COUNTED = 100_000, 300_000
 _KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv")
 _WALKS = (*_KEYBOARD, *(row[::-1] for row in _KEYBOARD))
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)[01]?\d\1[0-3]?\d)?|[0-3]?\d([-/._])[01]?\d\2(?:19|20)?\d\d")
-_LONGEST_PATTERN = 24
+#: Longest keyboard walk, and longest word that counts as one.
+_LONGEST_PATTERN = max(map(len, _WALKS))
 _WORD = re.compile(rf"\b[^\W\d_]{{3,{_LONGEST_PATTERN}}}\b")
 
 
 class Finding(NamedTuple):
-    """Place of a secret in code points, end exclusive, and for judged values the log10 of the guesses."""
+    """Place of a secret in code points, end exclusive, and for judged values the log10 of the guesses.
+
+    ``value`` is where the secret itself starts, after the name that tells what it is.
+    """
 
     kind: str
     start: int
     end: int
+    value: int
     log_guesses: float | None
 
 
@@ -116,6 +121,9 @@ def log_guesses(value: str, rank: Mapping[str, int] = _COMMON_RANKS) -> float:
     low = value.lower()
     best = [0.0] + [math.inf] * len(value)
     join = math.log10(2)
+    same = [len(low)] * (len(low) + 1)  # where the run of equal characters around each position ends
+    for i in range(len(low) - 2, -1, -1):
+        same[i] = same[i + 1] if low[i] == low[i + 1] else i + 1
     for i, char in enumerate(value):
         here = best[i] + (join if i else 0)
         best[i + 1] = min(best[i + 1], best[i] + math.log10(_alphabet(char)))
@@ -127,9 +135,9 @@ def log_guesses(value: str, rank: Mapping[str, int] = _COMMON_RANKS) -> float:
                 cost = math.log10(rank[part]) + join * (1 + capitals)
             elif any(part in walk for walk in _WALKS):
                 cost = math.log10(len(_WALKS) * 12 * (j - i))
-            elif part == part[0] * (j - i):
-                cost = math.log10(_alphabet(part[0]) * (j - i))
             best[j] = min(best[j], here + cost)
+        if (end := same[i]) >= i + 3:
+            best[end] = min(best[end], here + math.log10(_alphabet(low[i]) * (end - i)))
         if char.isdigit() and (date := _DATE.match(value, i)):
             best[date.end()] = min(best[date.end()], here + math.log10(365 * 120 if len(date[0]) > 4 else 120))
     return best[-1]
@@ -146,10 +154,10 @@ def find_secrets(text: str, min_log_guesses: float = 9.0, rank: Mapping[str, int
     if any(hint in low for hint in _HINTS):
         for m in _ASSIGN.finditer(text):
             if len(m[2]) >= 6:
-                found.append(Finding("assign", m.start(), m.end(), log_guesses(m[2], rank)))
+                found.append(Finding("assign", m.start(), m.end(), m.start(2), log_guesses(m[2], rank)))
     if "AKIA" in text:
-        found += (Finding("access", m.start(), m.end(), None) for m in _ACCESS.finditer(text))
-    found += (Finding("hex", m.start(), m.end(), None) for m in _HEX.finditer(text))
+        found += (Finding("access", m.start(), m.end(), m.start(), None) for m in _ACCESS.finditer(text))
+    found += (Finding("hex", m.start(), m.end(), m.start(), None) for m in _HEX.finditer(text))
     if any(hint in low for hint in _HINTS):
         fixed = sorted((f.start, f.end) for f in found)
         at = covered = 0
@@ -162,31 +170,31 @@ def find_secrets(text: str, min_log_guesses: float = 9.0, rank: Mapping[str, int
                 continue
             cost = log_guesses(text[start:end], rank)
             if cost >= min_log_guesses:
-                found.append(Finding("guess", start, end, cost))
+                found.append(Finding("guess", start, end, start, cost))
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
 
 def _pieces(text: str, findings: list[Finding], mark: str) -> Iterator[str]:
-    """The text with one mark for each stretch of overlapping findings."""
+    """The text with one mark for each stretch of overlapping secrets; names before them stay."""
     at = 0
-    for f in findings:
-        if f.start >= at:
-            yield text[at : f.start]
+    for start, end in sorted((f.value, f.end) for f in findings):
+        if start >= at:
+            yield text[at:start]
             yield mark
-        at = max(at, f.end)
+        at = max(at, end)
     yield text[at:]
 
 
-_FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("log_guesses", pa.float64())])
+_FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.int64()), ("log_guesses", pa.float64())])
 
 
 def secrets(text: str | Column, words: Broadcast | None = None) -> Column:
-    """Array of findings (kind, start, end, log_guesses) in each text; empty for NULL.
+    """Array of findings (kind, start, end, value, log_guesses) in each text; empty for NULL.
 
     ``words`` are the corpus's ``frequent_words``; without them only the common words are known.
     """
 
-    @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,log_guesses:double>>")
+    @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,value:bigint,log_guesses:double>>")
     def find(texts: pa.Array) -> pa.Array:
         rank = words.value if words else _COMMON_RANKS
         rows = [[f._asdict() for f in find_secrets(t.as_py() or "", rank=rank)] for t in texts]
