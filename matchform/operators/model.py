@@ -13,13 +13,12 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.operators import boosting
 from matchform.operators.matchup import MODEL_FEATURES
 from matchform.session import materialize
 
@@ -229,34 +228,29 @@ def grid_candidates(grid: dict | None = None) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
 
 
-def tune(train_with_folds: DataFrame, grid: dict | None = None, parallelism: int | None = None, features: list[str] = MODEL_FEATURES):
+def tune(train_with_folds: DataFrame, grid: dict | None = None, features: list[str] = MODEL_FEATURES):
     """Cross-validated accuracy of every grid candidate over the given folds; refit of the best.
 
-    Returns (one row per candidate with ``cv_accuracy`` and ``best``, refit model, best settings).
-    Imputation means come from the whole train split. The fits are independent,
-    so ``parallelism`` of them run at once, each as its own chain of small Spark
-    jobs. Tree learning on a table of games waits on job scheduling more than
-    on cores, so the default runs four fits per core of the cluster.
+    Returns (one row per candidate with ``cv_accuracy`` and ``best``, refit trees, best settings, its
+    accuracy). Candidates that differ in the number of trees only share their fits: the smaller one is
+    judged by the first trees of the larger one. The refit learns from the whole train split.
     """
     spark = train_with_folds.sparkSession
-    parallelism = parallelism or 4 * max(1, spark.sparkContext.defaultParallelism)
-    data = fit_input(labelled(train_with_folds))
+    data = materialize(labelled(train_with_folds).select("game_id", "label", "fold", *features))
     candidates = grid_candidates(grid)
-    est = gbt()
-    maps = []
+    folds = sorted(r.fold for r in data.select("fold").distinct().collect())
+    sizes: dict[tuple, set[int]] = {}
     for c in candidates:
-        g = gbt(c)
-        maps.append({est.maxIter: g.getMaxIter(), est.maxDepth: g.getMaxDepth(), est.stepSize: g.getStepSize(),
-                     est.subsamplingRate: g.getSubsamplingRate(), est.featureSubsetStrategy: g.getFeatureSubsetStrategy()})
-    pipe_features = feature_stages(data, features)
-    prepared = materialize(Pipeline(stages=pipe_features).fit(data).transform(data).select("features", "label", "fold"))
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=maps,
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-        foldCol="fold", parallelism=parallelism, seed=SEED,
-    )
-    fitted = cv.fit(prepared)
-    scores = list(fitted.avgMetrics)
+        sizes.setdefault(tuple(c[n] for n in GRID if n != "trees"), set()).add(int(c["trees"]))
+    fits = [boosting.Settings(max(trees), *shape, fold) for shape, trees in sizes.items() for fold in folds]
+    fitted = boosting.fit_all(data, features, fits)
+    judged = [(f.left_out, trees, tuple(sorted(sizes[f[1:5]]))) for f, trees in zip(fits, fitted)]
+    shares = boosting.right_picks(data, features, judged)
+    number = {(f[1:5], f.left_out): i for i, f in enumerate(fits)}
+    scores = []
+    for c in candidates:
+        shape = tuple(c[n] for n in GRID if n != "trees")
+        scores.append(sum(shares[number[shape, fold], int(c["trees"]), fold] for fold in folds) / len(folds))
     best_i = max(range(len(scores)), key=lambda i: (scores[i], -i))
     rows = [
         (int(c["trees"]), int(c["max_depth"]), float(c["learning_rate"]), float(c["row_sampling"]),
@@ -268,8 +262,9 @@ def tune(train_with_folds: DataFrame, grid: dict | None = None, parallelism: int
         "trees INT, max_depth INT, learning_rate DOUBLE, row_sampling DOUBLE, feature_sampling DOUBLE, "
         "cv_accuracy DOUBLE, best BOOLEAN",
     )
-    best_model = PipelineModel(stages=Pipeline(stages=pipe_features).fit(data).stages + [fitted.bestModel])
-    return table, best_model, candidates[best_i], scores[best_i]
+    best = candidates[best_i]
+    refit = boosting.fit_all(data, features, [boosting.Settings(*(best[n] for n in GRID))])[0]
+    return table, refit, best, scores[best_i]
 
 
 def params_json(params: dict) -> str:

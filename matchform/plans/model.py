@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.ratings import elo_expected
-from matchform.operators import matchup, model, ratings, reports, rollup
+from matchform.operators import boosting, matchup, model, ratings, reports, rollup
 from matchform.operators import schedule as sched
 from matchform.plans import features as fp
 from matchform.session import materialize, work_dir
-from matchform.sources.sinks import VersionedTable, truncate_load
+from matchform.sources.sinks import VersionedTable, read_if_present, truncate_load
 from matchform.sources.tables import DataSet
 
 DEFAULT_AS_OF = "2024-01-15"
@@ -148,12 +148,9 @@ def _metric_row(scored: DataFrame) -> dict:
 
 
 def log_run(spark: SparkSession, log_path: str, row: dict) -> DataFrame:
-    """Append one run to the run log (a versioned table) and return the whole log."""
-    table = VersionedTable(spark, log_path)
-    new = spark.createDataFrame([row], RUN_LOG_SCHEMA)
-    current = table.current()
-    merged = new if current is None else current.unionByName(new)
-    return table.commit(merged)
+    """Append one run to the run log and return the whole log."""
+    spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
 def model_run_log(
@@ -166,35 +163,29 @@ def model_run_log(
     folds = fold_rows(spark, data_dir, tg).select("game_id", "fold")
     train = table.where(F.col("split") == "train")
     _, best_model, best, best_cv = model.tune(train.join(folds, "game_id"), grid)
-    root = work_dir(spark, "models")
-    path = f"{root}/{model_filename(as_of)}"
-    best_model.write().overwrite().save(path)
-    scored = model.score(PipelineModel.load(path), table.where(F.col("split") != "train"))
+    path = f"{work_dir(spark, 'models')}/{model_filename(as_of)}"
+    boosting.save(spark, best_model, model.MODEL_FEATURES, path)
+    chance = boosting.probability(spark, *boosting.load(spark, path))
+    scored = table.where(F.col("split") != "train").select("game_id", "split", "home_team_won", chance.alias("probability"))
     row = {
         "model_name": MODEL_NAME, "date_trained": as_of, "best_params": model.params_json(best),
         "best_cv_accuracy": float(best_cv), "model_filename": model_filename(as_of), "n_games": train.count(),
-        **_metric_row(scored.select("game_id", "split", "home_team_won", "probability", "prediction")),
+        **_metric_row(materialize(scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")))),
     }
     log = log_run(spark, log_path or f"{work_dir(spark, 'runs')}/model_performance", row)
     return log.where((F.col("date_trained") == F.lit(as_of)) & (F.col("model_name") == MODEL_NAME))
 
 
 def model_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, log_path: str | None = None) -> DataFrame:
-    """Runs by date with a validation and a test value for each of five metrics.
+    """Training runs by date with a validation and a test value for each of five metrics.
 
-    Logs the Elo baseline (pre-game rating expectation) as a run, so that the
-    page has a reference line, and reads the whole log back in long form.
+    Reads the run log that ``model_run_log`` writes. Where no run is logged yet, one with the default
+    settings is trained and logged first.
     """
-    as_of = _date(as_of)
-    tg = fp.team_game_rows(spark, data_dir)
-    scored = elo_scored(spark, data_dir, tg).withColumnRenamed("score", "probability")
-    n_train = split_rows(spark, data_dir, tg).where(F.col("split") == "train").count()
-    row = {
-        "model_name": "elo_baseline", "date_trained": as_of, "best_params": "{}", "best_cv_accuracy": None,
-        "model_filename": None, "n_games": n_train, **_metric_row(scored),
-    }
-    log = log_run(spark, log_path or f"{work_dir(spark, 'runs')}/model_performance", row)
-    return runs_long(log)
+    path = log_path or f"{work_dir(spark, 'runs')}/model_performance"
+    if read_if_present(spark, path) is None:
+        model_run_log(spark, data_dir, as_of, {n: [v] for n, v in model.DEFAULT_PARAMS.items()}, path)
+    return runs_long(spark.read.schema(RUN_LOG_SCHEMA).parquet(path))
 
 
 def runs_long(log: DataFrame) -> DataFrame:
