@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.clock import clock_to_minutes
 from matchform.functions.dates import date_range, local_date
+from matchform.session import broadcast_if_small
 
 
 def _as_date(value) -> F.Column:
@@ -73,6 +74,24 @@ def box_score_increment(flat_docs: DataFrame, hwm: DataFrame, as_of) -> DataFram
     return rows.withColumn("minutes", clock_to_minutes(F.col("minutes")))
 
 
+def last_delivered(rows: DataFrame, keys: list[str], order: str = "fetched_at") -> DataFrame:
+    """One row per key: the latest by ``order``, and of several the largest in all its columns."""
+    others = [c for c in rows.columns if c not in (order, *keys)]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(order, *others)).alias("_row"))
+    return best.select(*keys, "_row.*").select(*rows.columns)
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Those of the new ``rows`` whose key no stored row has.
+
+    New rows are few beside the stored ones. Their keys, if they pass a size check, are sent to every
+    task, so the stored table is read once and not shuffled.
+    """
+    wanted = broadcast_if_small(rows.select(*keys).distinct())
+    known = stored.select(*keys).join(wanted, keys, "left_semi").distinct()
+    return rows.join(known, keys, "left_anti").select(*rows.columns)
+
+
 def late_arrivals(box_scores: DataFrame) -> DataFrame:
     """Per game date with late rows: late rows, all rows and the largest delay in days.
 

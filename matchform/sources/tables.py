@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.operators.players import ADVANCED_METRICS
+
 # The tables of the data set, by name.
 FACT_TABLES = ("box_scores", "advanced_stats")
 SNAPSHOT_TABLES = ("games", "active_players", "player_injuries")
@@ -12,6 +14,20 @@ MARKET_TABLES = ("betting_odds",)
 DIMENSION_TABLES = ("city_coords", "city_aliases")
 ALL_TABLES = FACT_TABLES + SNAPSHOT_TABLES + LANDED_TABLES + MARKET_TABLES + DIMENSION_TABLES
 
+GAMES_DDL = (
+    "id BIGINT, date DATE, season INT, status STRING, period INT, postseason BOOLEAN, home_team_id BIGINT, "
+    "home_team_full_name STRING, home_team_city STRING, visitor_team_id BIGINT, visitor_team_full_name STRING, "
+    "home_team_score INT, visitor_team_score INT"
+)
+ADVANCED_STATS_DDL = (
+    "id BIGINT, player_id BIGINT, player_first_name STRING, player_last_name STRING, player_team_id BIGINT, "
+    "team_id BIGINT, game_id BIGINT, game_date DATE, game_season INT, game_status STRING, game_period INT, "
+    "game_postseason STRING, game_home_team_id BIGINT, game_visitor_team_id BIGINT, game_home_team_score INT, "
+    "game_visitor_team_score INT, "
+    + ", ".join(f"{metric} DOUBLE" for metric in ADVANCED_METRICS)
+    + ", fetched_at TIMESTAMP"
+)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
