@@ -25,12 +25,3 @@ def clock_to_minutes(text: Column | str) -> Column:
         .when(c.rlike(_NUMBER), F.trim(c).cast("double"))
         .otherwise(F.lit(0.0))
     )
-
-
-def clock_to_minutes_strict(text: Column | str) -> Column:
-    """Like :func:`clock_to_minutes`, but text with a colon that is not "M:S" raises."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.when(
-        c.contains(":") & ~c.rlike(_CLOCK),
-        F.raise_error(F.concat(F.lit("malformed clock text: "), c)),
-    ).otherwise(clock_to_minutes(c))

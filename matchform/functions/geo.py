@@ -106,7 +106,9 @@ def vincenty_miles(lat1, lon1, lat2, lon2, tol: float = 1e-12, rounds: int = 50)
 
 @pandas_udf(T.DoubleType())
 def _geodesic_miles_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-    return pd.Series(vincenty_miles(lat1, lon1, lat2, lon2))
+    # trips between the same two places repeat; each is solved once
+    trips, first = np.unique(np.array([lat1, lon1, lat2, lon2], float).T, axis=0, return_inverse=True)
+    return pd.Series(vincenty_miles(*trips.T)[first.ravel()] if len(trips) else [], dtype=float)
 
 
 def geodesic_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

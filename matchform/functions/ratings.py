@@ -12,8 +12,3 @@ INITIAL_RATING = 1500.0
 def elo_expected(own: Column, other: Column) -> Column:
     """Expected score of a side rated ``own`` against one rated ``other``."""
     return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (other - own) / F.lit(400.0)))
-
-
-def elo_delta(own: Column, other: Column, score: Column, k: float = K_FACTOR) -> Column:
-    """Rating change of the ``own`` side after a game with result ``score`` (1 win, 0 loss)."""
-    return F.lit(k) * (score - elo_expected(own, other))

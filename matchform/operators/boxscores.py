@@ -72,3 +72,49 @@ def flag_absences(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
     return lines.withColumn("season_mean_minutes", F.avg("minutes").over(season)).withColumn(
         "is_absent", (F.col("minutes") == 0) & (F.col("season_mean_minutes") > F.lit(threshold))
     )
+
+
+def absence_hindsight(flagged: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Lines whose absence flag depends on games that came later.
+
+    ``absent_by_then`` judges a line as :func:`flag_absences` does, but by the player's mean minutes
+    over the season's earlier dates only (NULL before the first). Lines where the two differ remain.
+    """
+    day = F.datediff("date", F.lit("1970-01-01"))
+    earlier = Window.partitionBy("player_id", "season").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    known = flagged.withColumn("earlier_mean_minutes", F.avg("minutes").over(earlier)).withColumn(
+        "absent_by_then", F.coalesce((F.col("minutes") == 0) & (F.col("earlier_mean_minutes") > threshold), F.lit(False))
+    )
+    return known.where("is_absent <> absent_by_then").select(
+        "date", "season", "player_id", "season_mean_minutes", "earlier_mean_minutes", "is_absent", "absent_by_then"
+    )
+
+
+def score_reconciliation(box: DataFrame) -> DataFrame:
+    """Game sides whose players' points don't add up to the final score.
+
+    A line belongs to the side whose name its ``team`` has, whatever white space surrounds either; a
+    side without lines has 0 points. The final score is the largest on any line of the game; sides
+    without one are left out. ``missing_points`` is negative if the players have too many. One
+    grouped pass per game yields both sides.
+    """
+
+    def name(column: str):
+        return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+    is_home = F.coalesce(name("team") == name("home_team"), F.lit(False))
+    is_away = ~is_home & F.coalesce(name("team") == name("visitor_team"), F.lit(False))
+    sums = []
+    for side, mine, score in (("home", is_home, "home_score"), ("away", is_away, "visitor_score")):
+        sums.append(
+            F.struct(
+                F.lit(side).alias("side"),
+                F.count_if(mine).alias("players"),
+                F.coalesce(F.sum(F.when(mine, F.col("pts"))), F.lit(0)).cast("long").alias("player_points"),
+                F.max(score).alias("final_score"),
+            )
+        )
+    games = distinct_lines(box).groupBy("date", "home_team_id", "visitor_team_id").agg(F.array(*sums).alias("sides"))
+    return games.select("date", "home_team_id", "visitor_team_id", F.inline("sides")).where(
+        "final_score IS NOT NULL AND player_points <> final_score"
+    ).withColumn("missing_points", (F.col("final_score") - F.col("player_points")).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.operators.ratings import per_row_ratings, pre_game_ratings
@@ -75,26 +75,24 @@ def pair_sides(team_rows: DataFrame, shared: list[str] | None = None) -> DataFra
     Every column other than ``game_id`` appears as ``home_<col>`` and
     ``away_<col>``; columns in ``shared`` appear once, from the home row.
     ``home_team_won`` is the home row's ``game_won``. Games missing a side or
-    with two rows on one side give no row. Both sides are keyed by game, so the
-    counting window and the join share one shuffle.
+    with two rows on one side give no row. One grouped pass picks both sides, so
+    what leads to the rows is computed once.
     """
     shared = [c for c in (shared or []) if c in team_rows.columns]
-    game = Window.partitionBy("game_id")
     home_flag = F.coalesce(F.col("is_home_game"), F.lit(False))
-    counted = team_rows.withColumns(
-        {
-            "_n_home": F.sum(home_flag.cast("int")).over(game),
-            "_n_away": F.sum((~home_flag).cast("int")).over(game),
-        }
-    ).where((F.col("_n_home") == 1) & (F.col("_n_away") == 1))
     cols = [c for c in team_rows.columns if c != "game_id"]
-    home = counted.where(home_flag).select(
-        "game_id", *[F.col(c).alias(c if c in shared else f"home_{c}") for c in cols]
+    side = F.struct(*cols)
+    games = team_rows.where("game_id IS NOT NULL").groupBy("game_id").agg(
+        F.count_if(home_flag).alias("_n_home"),
+        F.count_if(~home_flag).alias("_n_away"),
+        F.any_value(F.when(home_flag, side), True).alias("_home"),
+        F.any_value(F.when(~home_flag, side), True).alias("_away"),
     )
-    away = counted.where(~home_flag).select(
-        "game_id", *[F.col(c).alias(f"away_{c}") for c in cols if c not in shared]
+    paired = games.where("_n_home = 1 AND _n_away = 1").select(
+        "game_id",
+        *[F.col(f"_home.{c}").alias(c if c in shared else f"home_{c}") for c in cols],
+        *[F.col(f"_away.{c}").alias(f"away_{c}") for c in cols if c not in shared],
     )
-    paired = home.join(away, "game_id")
     if "home_game_won" in paired.columns:
         paired = paired.withColumn("home_team_won", F.col("home_game_won"))
     return paired

@@ -138,6 +138,19 @@ def classification_metrics(scored: DataFrame, label: str = "home_team_won", pred
     return out.withColumn("f1", f1)
 
 
+def calibration(scored: DataFrame, label: str = "home_team_won", probability: str = "probability") -> DataFrame:
+    """Per split and tenth of probability: games, their mean probability and the share that came true.
+
+    Band b holds b/10 <= p < (b + 1)/10; 1.0 belongs to band 9.
+    """
+    band = sum((F.col(probability) >= b / 10).cast("int") for b in range(1, 10))
+    return scored.groupBy("split", band.alias("band")).agg(
+        F.count("*").alias("games"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg((F.col(label) == 1).cast("double")).alias("home_win_share"),
+    )
+
+
 def roc_auc(scored: DataFrame, label: str = "home_team_won", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve per split (Mann-Whitney with mid-ranks; NULL if a class is absent)."""
     pos = ordered_positions(scored.select("split", "game_id", label, score), [score, "game_id"], ["split"])

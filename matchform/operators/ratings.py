@@ -1,19 +1,17 @@
-"""Elo ratings: an ordered fold over games, run in parallel per independent pool.
-
-A game couples two teams' ratings, so the fold is neither a window nor
-separable by team. Teams that never meet, directly or through others, never
-influence each other's ratings, so the connected components of the
-"played against" graph are independent pools. Components come from
-min-label propagation over distinct team pairs (a Spark job); each pool's
-narrow game rows (ids, date and result only) are then folded in order by one
-pandas function. A pool is one league's history, which the league size and
-the number of seasons bound; for longer histories the store below folds day
-by day from saved ratings instead of replaying everything.
+"""Elo ratings: an ordered fold over games, season by season and in parallel per independent pool.
+
+A game couples two teams' ratings, so the fold is neither a window nor separable by team. Teams that
+never meet within a season, directly or through others, don't influence each other's ratings in it,
+so the connected components of the season's "played against" graph are independent pools. They come
+from min-label propagation over distinct team pairs, for all seasons at once. Each season then starts
+from a table with one row per team, and one pandas function folds the narrow rows (ids, date and
+result) of one pool and season. No task holds more than that.
 """
 
 from __future__ import annotations
 
 import sys
+import time
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -78,40 +76,61 @@ def game_sides(team_game: DataFrame) -> DataFrame:
     )
 
 
-def team_pools(edges: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph given as (a, b) team pairs.
+def season_pools(edges: DataFrame) -> DataFrame:
+    """Connected components of each season's graph, given as (season, a, b) team pairs.
 
-    Returns (team_id, pool), pool being the smallest team id of the component.
+    Returns (season, team_id, pool), pool being the smallest team id of the component.
     Min-label propagation: each round every team takes the smallest label among
     itself and its neighbours; rounds stop when no label changes, which takes as
     many rounds as the widest component's diameter. Only distinct
     pairs travel, and each round's labels are checkpointed to bound lineage.
     """
-    pairs = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
-    )
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both)
-    labels = both.select(F.col("a").alias("team_id")).distinct().withColumn("pool", F.col("team_id"))
-    labels = materialize(labels)
+    pairs = edges.select("season", F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).dropna()
+    both = materialize(pairs.union(pairs.select("season", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = materialize(both.select("season", F.col("a").alias("team_id")).distinct().withColumn("pool", F.col("team_id")))
     while True:
-        offered = both.join(labels.withColumnRenamed("team_id", "b"), "b").select(
-            F.col("a").alias("team_id"), F.col("pool")
-        )
-        new = offered.union(labels).groupBy("team_id").agg(F.min("pool").alias("pool"))
-        new = materialize(new)
-        changed = (
-            new.alias("n").join(labels.alias("o"), "team_id").where(F.col("n.pool") != F.col("o.pool")).limit(1).count()
+        offered = both.join(labels.withColumnRenamed("team_id", "b"), ["season", "b"]).select(
+            "season", F.col("a").alias("team_id"), "pool"
         )
+        new = materialize(offered.union(labels).groupBy("season", "team_id").agg(F.min("pool").alias("pool")))
+        changed = new.join(labels.withColumnRenamed("pool", "_old"), ["season", "team_id"]).where("pool <> _old")
+        if changed.isEmpty():
+            return new
         labels = new
-        if changed == 0:
-            break
-    return labels
 
 
-def _with_pool(games: DataFrame, pools: DataFrame) -> DataFrame:
-    """Games tagged with their pool; the pool table has one row per team and is broadcast when small."""
-    return games.join(broadcast_if_small(pools.withColumnRenamed("team_id", "home_id")), "home_id", "left")
+def _season_by_season(rows: DataFrame, team: str, opponent: str, fold) -> DataFrame:
+    """Rows of ``fold(rows, seed)`` for every pool and season, one season after the other.
+
+    ``seed`` has the rating (team_id, elo) with which each team of the pool enters the season. ``fold``
+    gives pre-game ratings, and one row without a game for each team with the rating that it leaves with.
+    """
+    pools = season_pools(rows.select("season", F.col(team).alias("a"), F.col(opponent).alias("b")))
+    known = broadcast_if_small(pools.withColumnRenamed("team_id", team))
+    pooled = materialize(rows.join(known, ["season", team]))
+    found: DataFrame | None = None
+    for season in sorted(r.season for r in pools.select("season").distinct().collect()):
+        here = pools.where(F.col("season") == season).select("team_id", "pool")
+        if found is None:
+            seed = here.where("false").withColumn("elo", F.lit(None).cast("double"))
+        else:
+            left = found.where("game_id IS NULL").groupBy("team_id").agg(F.max_by("team_elo", "season").alias("elo"))
+            seed = here.join(left, "team_id")
+        folded = pooled.where(F.col("season") == season).groupBy("pool").cogroup(seed.groupBy("pool"))
+        part = materialize(folded.applyInPandas(fold, _PRE_GAME_SCHEMA).withColumn("season", F.lit(season)))
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        return rows.sparkSession.createDataFrame([], _PRE_GAME_SCHEMA)
+    return found.where("game_id IS NOT NULL").drop("season")
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["game_id", "team_id"] + RATING_COLUMNS)
+    return frame.astype({"game_id": "Int64"})
+
+
+def _leaving(overall: dict[int, float]) -> list[tuple]:
+    return [(None, team, elo, None, None, None) for team, elo in overall.items()]
 
 
 def _expected(own: float, other: float) -> float:
@@ -119,15 +138,14 @@ def _expected(own: float, other: float) -> float:
 
 
 def _fold_pre_game(k: float, initial: float):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["season", "date", "game_id"], kind="mergesort")
-        overall: dict[int, float] = {}
-        by_season: dict[tuple[int, int], float] = {}
+    def fold(pdf: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["date", "game_id"], kind="mergesort")
+        overall = dict(zip(seed["team_id"], seed["elo"]))
+        by_season: dict[int, float] = {}
         rows = []
-        cols = (pdf["game_id"], pdf["season"], pdf["home_id"], pdf["away_id"], pdf["home_won"], pdf["played"])
-        for g, s, h, a, won, played in zip(*cols):
+        for g, h, a, won, played in zip(pdf["game_id"], pdf["home_id"], pdf["away_id"], pdf["home_won"], pdf["played"]):
             rh, ra = overall.get(h, initial), overall.get(a, initial)
-            sh, sa = by_season.get((s, h), initial), by_season.get((s, a), initial)
+            sh, sa = by_season.get(h, initial), by_season.get(a, initial)
             rows.append((g, h, rh, ra, sh, sa))
             rows.append((g, a, ra, rh, sa, sh))
             if not played:
@@ -135,8 +153,8 @@ def _fold_pre_game(k: float, initial: float):
             d = k * (won - _expected(rh, ra))
             overall[h], overall[a] = rh + d, ra - d
             ds = k * (won - _expected(sh, sa))
-            by_season[(s, h)], by_season[(s, a)] = sh + ds, sa - ds
-        return pd.DataFrame(rows, columns=["game_id", "team_id"] + RATING_COLUMNS)
+            by_season[h], by_season[a] = sh + ds, sa - ds
+        return _frame(rows + _leaving(overall))
 
     return fold
 
@@ -154,26 +172,24 @@ def elo_pre_game(team_game: DataFrame, k: float = K_FACTOR, initial: float = INI
 
 def pre_game_ratings(team_game: DataFrame, k: float = K_FACTOR, initial: float = INITIAL_RATING) -> DataFrame:
     """(game_id, team_id, the four ratings) for the rows of rated games only, as the folds emit them."""
-    games = game_sides(team_game)
-    pools = team_pools(games.select(F.col("home_id").alias("a"), F.col("away_id").alias("b")))
-    return _with_pool(games, pools).groupBy("pool").applyInPandas(_fold_pre_game(k, initial), _PRE_GAME_SCHEMA)
+    return _season_by_season(materialize(game_sides(team_game)), "home_id", "away_id", _fold_pre_game(k, initial))
 
 
 def _fold_per_row(k: float, initial: float):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["season", "date", "team_id"], kind="mergesort")
-        overall: dict[int, float] = {}
-        by_season: dict[tuple[int, int], float] = {}
+    def fold(pdf: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["date", "team_id"], kind="mergesort")
+        overall = dict(zip(seed["team_id"], seed["elo"]))
+        by_season: dict[int, float] = {}
         rows = []
-        for g, s, t, o, won in zip(pdf["game_id"], pdf["season"], pdf["team_id"], pdf["opponent_id"], pdf["score"]):
+        for g, t, o, won in zip(pdf["game_id"], pdf["team_id"], pdf["opponent_id"], pdf["score"]):
             ra, rb = overall.get(t, initial), overall.get(o, initial)
-            sa, sb = by_season.get((s, t), initial), by_season.get((s, o), initial)
+            sa, sb = by_season.get(t, initial), by_season.get(o, initial)
             rows.append((g, t, ra, rb, sa, sb))
             d = k * (won - _expected(ra, rb))
             overall[t], overall[o] = ra + d, rb - d
             ds = k * (won - _expected(sa, sb))
-            by_season[(s, t)], by_season[(s, o)] = sa + ds, sb - ds
-        return pd.DataFrame(rows, columns=["game_id", "team_id"] + RATING_COLUMNS)
+            by_season[t], by_season[o] = sa + ds, sb - ds
+        return _frame(rows + _leaving(overall))
 
     return fold
 
@@ -201,34 +217,25 @@ def per_row_ratings(team_game: DataFrame, k: float = K_FACTOR, initial: float =
         .agg(F.min("opponent_id").alias("opponent_id"))
         .withColumn("score", F.when(F.col("game_won") == 1, F.lit(1.0)).otherwise(F.lit(0.0)))
     )
-    pools = team_pools(opp.select(F.col("team_id").alias("a"), F.col("opponent_id").alias("b")))
-    with_pool = opp.join(broadcast_if_small(pools), "team_id", "left")
-    return with_pool.groupBy("pool").applyInPandas(_fold_per_row(k, initial), _PRE_GAME_SCHEMA)
+    return _season_by_season(materialize(opp), "team_id", "opponent_id", _fold_per_row(k, initial))
 
 
 def _fold_state(k: float, initial: float):
+    """Fold one season of a pool onto its teams' ratings."""
+
     def fold(games: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
-        overall = dict(zip(seed["team_id"], seed["elo"]))
-        current_season = dict(zip(seed["team_id"], seed["season"]))
-        season_rating = {(s, t): r for t, s, r in zip(seed["team_id"], seed["season"], seed["season_elo"])}
-        rated = dict(zip(seed["team_id"], seed["games_rated"]))
-        games = games.sort_values(["season", "date", "game_id"], kind="mergesort")
+        state = {t: [s, e, se, n] for t, s, e, se, n in zip(*(seed[f.name] for f in _STATE_SCHEMA.fields))}
+        games = games.sort_values(["date", "game_id"], kind="mergesort")
         for s, h, a, won in zip(games["season"], games["home_id"], games["away_id"], games["home_won"]):
-            rh, ra = overall.get(h, initial), overall.get(a, initial)
-            sh, sa = season_rating.get((s, h), initial), season_rating.get((s, a), initial)
-            d = k * (won - _expected(rh, ra))
-            overall[h], overall[a] = rh + d, ra - d
-            ds = k * (won - _expected(sh, sa))
-            season_rating[(s, h)], season_rating[(s, a)] = sh + ds, sa - ds
-            for t in (h, a):
-                if current_season.get(t) is None or s >= current_season[t]:
-                    current_season[t] = s
-                rated[t] = rated.get(t, 0) + 1
-        out = [
-            (t, int(current_season[t]), overall[t], season_rating.get((current_season[t], t), initial), int(rated[t]))
-            for t in overall
-        ]
-        return pd.DataFrame(out, columns=["team_id", "season", "elo", "season_elo", "games_rated"])
+            home, away = (state.setdefault(t, [s, initial, initial, 0]) for t in (h, a))
+            for team in (home, away):
+                if team[0] != s:
+                    team[0], team[2] = s, initial
+            for at in (1, 2):
+                d = k * (won - _expected(home[at], away[at]))
+                home[at], away[at] = home[at] + d, away[at] - d
+            home[3], away[3] = home[3] + 1, away[3] + 1
+        return pd.DataFrame([(t, *values) for t, values in state.items()], columns=[f.name for f in _STATE_SCHEMA.fields])
 
     return fold
 
@@ -236,73 +243,77 @@ def _fold_state(k: float, initial: float):
 def fold_ratings_forward(
     state: DataFrame | None, games: DataFrame, k: float = K_FACTOR, initial: float = INITIAL_RATING
 ) -> DataFrame:
-    """New rating state after folding ``games`` (from :func:`game_sides`) onto ``state``.
+    """New rating state after folding ``games`` (from :func:`game_sides`) onto ``state``, season by season.
 
     ``state`` holds (team_id, season, elo, season_elo, games_rated) per team, or
     None to start every team at ``initial``. Teams absent from ``games`` keep
     their rows unchanged.
     """
-    spark = games.sparkSession
-    if state is None:
-        state = spark.createDataFrame([], _STATE_SCHEMA)
-    state = state.select(*[f.name for f in _STATE_SCHEMA.fields])
-    pools = team_pools(games.select(F.col("home_id").alias("a"), F.col("away_id").alias("b")))
-    pooled_games = _with_pool(games, pools)
-    pooled_seed = state.join(pools.toDF("team_id", "pool"), "team_id")
-    updated = (
-        pooled_games.groupBy("pool")
-        .cogroup(pooled_seed.groupBy("pool"))
-        .applyInPandas(_fold_state(k, initial), _STATE_SCHEMA)
-    )
-    untouched = state.join(pools.select("team_id"), "team_id", "left_anti")
-    return untouched.unionByName(updated)
+    columns = [f.name for f in _STATE_SCHEMA.fields]
+    state = games.sparkSession.createDataFrame([], _STATE_SCHEMA) if state is None else state.select(*columns)
+    every = season_pools(games.select("season", F.col("home_id").alias("a"), F.col("away_id").alias("b")))
+    for season in sorted(r.season for r in every.select("season").distinct().collect()):
+        pools = every.where(F.col("season") == season).select("team_id", "pool")
+        pooled = games.where(F.col("season") == season).join(broadcast_if_small(pools.toDF("home_id", "pool")), "home_id")
+        folded = pooled.groupBy("pool").cogroup(state.join(pools, "team_id").groupBy("pool"))
+        untouched = state.join(pools, "team_id", "left_anti").select(*columns)
+        state = materialize(untouched.unionByName(folded.applyInPandas(_fold_state(k, initial), _STATE_SCHEMA)))
+    return state
 
 
 class RatingStore:
-    """Ratings saved per processed date, so that daily runs fold only new games.
-
-    The store is a Parquet table partitioned by ``as_of`` (the last game date
-    folded in); each partition is a complete state. A run reads the newest
-    partition, folds the games dated after it and writes a new partition with
-    overwrite, so rerunning a day or restarting after a stop gives the same
-    state as one full replay. A corrected result for an already folded date
-    requires replaying from before that date.
+    """Ratings saved per run, so that daily runs fold only new games.
+
+    ``states`` has each run's complete state, ``games`` the games that it folded. A run starts from the
+    newest state that no new game precedes. Games that arrive late, for dates already folded, therefore
+    take the ratings back to before the earliest of them, and what follows is folded again. A run
+    counts once its entry stands in ``runs``, which is written last: after a stop, and when nothing is
+    new, the next run leaves the same ratings as one full replay.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _read_all(self) -> DataFrame | None:
-        return read_if_present(self.spark, self.path)
-
-    def latest(self) -> tuple[DataFrame | None, object]:
-        table = self._read_all()
-        if table is None:
-            return None, None
-        last = table.agg(F.max("as_of")).first()[0]
-        if last is None:
-            return None, None
-        return table.where(F.col("as_of") == F.lit(last)).drop("as_of"), last
+    def _valid(self) -> list:
+        """Runs (run, since, until) that still hold, oldest first: none after them started from an earlier state."""
+        runs = read_if_present(self.spark, f"{self.path}/runs")
+        kept: list = []
+        for run in sorted(runs.collect(), key=lambda r: r.run) if runs is not None else []:  # one row per run
+            while kept and (run.since is None or kept[-1].until > run.since):
+                kept.pop()
+            kept.append(run)
+        return kept
+
+    def _of(self, table: str, runs: list) -> DataFrame | None:
+        if not runs:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{table}").where(F.col("run").isin([r.run for r in runs])).drop("run")
+
+    def latest(self) -> DataFrame | None:
+        """The current state, None before the first run."""
+        return self._of("states", self._valid()[-1:])
 
     def update(self, team_game: DataFrame, through=None) -> DataFrame:
-        """Fold the games after the stored date (up to ``through`` if given) and save the state."""
-        state, last = self.latest()
-        games = game_sides(team_game).where(F.col("played"))
-        if last is not None:
-            games = games.where(F.col("date") > F.lit(last))
+        """Fold the games that no run has folded yet (dated up to ``through`` if given) and save the state."""
+        games = game_sides(team_game).where("played")
         if through is not None:
             games = games.where(F.col("date") <= F.lit(through))
         games = materialize(games)
-        newest = games.agg(F.max("date")).first()[0]
-        if newest is None:
-            return state if state is not None else self.spark.createDataFrame([], _STATE_SCHEMA)
-        new_state = fold_ratings_forward(state, games)
-        (
-            new_state.withColumn("as_of", F.lit(newest))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("as_of")
-            .parquet(self.path)
-        )
-        return self.latest()[0]
+        runs = self._valid()
+        folded = self._of("games", runs)
+        new = games if folded is None else games.join(folded, "game_id", "left_anti")
+        first, last = new.agg(F.min("date"), F.max("date")).first()
+        if first is None:
+            return self.latest() if runs else self.spark.createDataFrame([], _STATE_SCHEMA)
+        kept = [r for r in runs if r.until < first]
+        since = kept[-1].until if kept else None
+        again = games if since is None else games.where(F.col("date") > F.lit(since))
+        until = max(last, runs[-1].until) if runs else last
+        number = time.time_ns()
+        state = fold_ratings_forward(self._of("states", kept[-1:]), again)
+        for table, rows in (("states", state), ("games", again.select("game_id"))):
+            rows.withColumn("run", F.lit(number)).write.mode("append").partitionBy("run").parquet(f"{self.path}/{table}")
+        entry = self.spark.createDataFrame([(number, since, until)], "run long, since date, until date")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
+        return self.latest()

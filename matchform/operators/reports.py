@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.functions.ratings import INITIAL_RATING, elo_expected
 from matchform.functions.text import nan_to_null
 from matchform.operators.model import ordered_positions
+from matchform.session import broadcast_if_small
 
 PREDICTION_COLUMNS = [
     "game_id", "date", "season", "home_team", "away_team", "game_city", "game_postseason",
@@ -24,18 +26,13 @@ def _as_date(value):
     return F.lit(value).cast("date")
 
 
-def _position(*order) -> F.Column:
-    # A ranking over a report's own rows, which one screen of output bounds.
-    return F.row_number().over(Window.orderBy(*order)).cast("int")
-
-
 def distinct_teams(games: DataFrame) -> DataFrame:
     """Every team name of the games snapshot, alphabetical (binary order), with its position."""
     names = games.select(F.col("home_team_full_name").alias("team_name")).union(
         games.select(F.col("visitor_team_full_name"))
     )
     teams = names.where(F.col("team_name").isNotNull()).distinct()
-    return teams.select(_position(F.col("team_name")).alias("position"), "team_name")
+    return ordered_positions(teams, ["team_name"]).select((F.col("_pos") + 1).cast("int").alias("position"), "team_name")
 
 
 def upcoming_report(predictions: DataFrame, as_of, days: int = 6, team: str = "All") -> DataFrame:
@@ -184,3 +181,36 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str = "game_id", immutabl
 def duplicate_keys(df: DataFrame, key: str = "game_id") -> DataFrame:
     """Keys that occur more than once (an upsert's updates must have none)."""
     return df.groupBy(key).count().where(F.col("count") > 1)
+
+
+def season_projection(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Projected final wins per team and season: wins so far plus the chances of winning the games left.
+
+    A game with status 'Final' is played; a tie is a win for neither side. Chances follow from the
+    teams' present all-time ratings, which stay as they are; a team without one counts as new.
+    """
+    elo = broadcast_if_small(ratings.select("team_id", "elo"))
+    for side in ("home", "visitor"):
+        games = games.join(elo.withColumnsRenamed({"team_id": f"{side}_team_id", "elo": f"_{side}"}), f"{side}_team_id", "left")
+    home, visitor = (F.coalesce(f"_{side}", F.lit(INITIAL_RATING)) for side in ("home", "visitor"))
+    chance, played = elo_expected(home, visitor), F.coalesce(F.col("status") == "Final", F.lit(False))
+
+    def side(prefix: str, won, chance):
+        return F.struct(
+            F.col(f"{prefix}_team_id").alias("team_id"), F.col(f"{prefix}_team_full_name").alias("name"),
+            F.coalesce(won, F.lit(False)).alias("won"), chance.alias("chance"),
+        )
+
+    ahead = F.col("home_team_score") - F.col("visitor_team_score")
+    sides = games.select(
+        "season", "date", "id", played.alias("played"),
+        F.inline(F.array(side("home", ahead > 0, chance), side("visitor", ahead < 0, 1 - chance))),
+    )
+    wins = F.count_if(F.col("played") & F.col("won"))
+    return sides.groupBy("season", "team_id").agg(
+        F.max_by("name", F.struct("date", "id")).alias("team_name"),
+        F.count_if("played").alias("games_played"),
+        wins.alias("wins"),
+        F.count_if(~F.col("played")).alias("games_left"),
+        (wins + F.coalesce(F.sum(F.when(~F.col("played"), F.col("chance"))), F.lit(0.0))).alias("projected_wins"),
+    )

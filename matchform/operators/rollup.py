@@ -98,10 +98,13 @@ def aggregate_team_game(player_game: DataFrame) -> DataFrame:
     aggs += [F.avg(m).alias(m) for m in PLAIN_MEANS]
     grouped = keyed.groupBy(*GAME_KEYS, "game_id", "team_id").agg(*aggs)
 
+    # a score or name that all rows of one team lack comes from the other team's
+    game = Window.partitionBy(*GAME_KEYS)
+    header = ["_home_name", "_visitor_name", "_home_score", "_visitor_score"]
+    grouped = grouped.withColumns({c: F.min(c).over(game) for c in header})
     is_home = F.col("team_id") == F.col("home_team_id")
     own = F.when(is_home, F.col("_home_score")).otherwise(F.col("_visitor_score"))
     other = F.when(is_home, F.col("_visitor_score")).otherwise(F.col("_home_score"))
-    game = Window.partitionBy(*GAME_KEYS)
     out = grouped.withColumns(
         {
             "is_home_game": is_home,

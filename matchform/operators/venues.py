@@ -37,7 +37,7 @@ def add_game_venue(team_game: DataFrame, games: DataFrame, aliases: DataFrame) -
     home_city = home_rows.groupBy("team_id").agg(
         F.min_by("game_city", F.struct("season", "date", "game_id")).alias("_home_city")
     )
-    tg = tg.join(broadcast_if_small(home_city), "team_id", "left").withColumn(
+    tg = tg.join(home_city, "team_id", "left").withColumn(
         "game_city",
         F.when(F.col("is_home_game") & F.col("game_city").isNull(), F.col("_home_city")).otherwise(
             F.col("game_city")
@@ -65,31 +65,49 @@ def city_distances(coords: DataFrame) -> DataFrame:
     )
 
 
+def add_trip_miles(df: DataFrame, start: str, end: str, coords: DataFrame) -> DataFrame:
+    """Add ``miles`` between the cities in two columns; NULL if either is unknown or has no coordinates.
+
+    Only trips that were made are measured. The coordinate table is broadcast when its size allows.
+    """
+    for column, suffix in ((start, "1"), (end, "2")):
+        place = coords.select(F.col("city").alias(column), F.col("lat").alias(f"_lat{suffix}"), F.col("lon").alias(f"_lon{suffix}"))
+        df = df.join(broadcast_if_small(place), column, "left")
+    return add_geodesic_miles(df, "_lat1", "_lon1", "_lat2", "_lon2", "miles").drop("_lat1", "_lon1", "_lat2", "_lon2")
+
+
 def add_travel_distance(venues: DataFrame, coords: DataFrame) -> DataFrame:
     """Add ``travel_distance``: rounded miles from the previous game's city within (team, season).
 
     0 when both cities are equal; NULL on the first game of a season or when
-    either city is unknown or lacks coordinates. Distances come from the
-    city-pair table, which is bounded by the square of the coordinate table
-    and broadcast when its size allows.
+    either city is unknown or lacks coordinates.
     """
     w = Window.partitionBy("team_id", "season").orderBy("date", "game_id")
     with_prev = venues.withColumn("_prev_city", F.lag("game_city").over(w))
-    known = coords.select(F.col("city").alias("_known"))
-    dist = city_distances(coords)
-    both_ways = dist.select(
-        F.col("city_a").alias("_c1"), F.col("city_b").alias("_c2"), F.col("miles_rounded").alias("_miles")
-    ).union(dist.select(F.col("city_b"), F.col("city_a"), F.col("miles_rounded")))
-    joined = with_prev.join(
-        broadcast_if_small(both_ways),
-        (F.col("_prev_city") == F.col("_c1")) & (F.col("game_city") == F.col("_c2")),
-        "left",
+    measured = add_trip_miles(with_prev, "_prev_city", "game_city", coords)
+    return measured.withColumn("travel_distance", F.bround("miles", 0).cast("int")).drop("_prev_city", "miles")
+
+
+def schedule_strain(games: DataFrame, aliases: DataFrame, coords: DataFrame) -> DataFrame:
+    """Per team and season: games, games on the day after another, miles between listed cities, unknown trips.
+
+    Played and scheduled games count, each for both of its teams. Two equal cities are 0 miles apart,
+    with or without coordinates; any other trip with an unknown end adds no miles and counts as unknown.
+    """
+    cities = apply_aliases(games.withColumnRenamed("home_team_city", "city"), "city", aliases)
+    sides = cities.select(
+        "season", "date", "id", "city", F.explode(F.array("home_team_id", "visitor_team_id")).alias("team_id")
+    )
+    team = Window.partitionBy("season", "team_id").orderBy("date", "id")
+    trips = sides.withColumns({"_from": F.lag("city").over(team), "_before": F.lag("date").over(team)})
+    measured = add_trip_miles(trips, "_from", "city", coords)
+    moved = F.col("_before").isNotNull() & ~F.coalesce(F.col("_from") == F.col("city"), F.lit(False))
+    return measured.groupBy("season", "team_id").agg(
+        F.count("*").alias("games"),
+        F.count_if(F.datediff("date", "_before") == 1).alias("back_to_backs"),
+        F.coalesce(F.sum(F.when(moved, F.col("miles"))), F.lit(0.0)).alias("miles"),
+        F.count_if(moved & F.col("miles").isNull()).alias("unknown_trips"),
     )
-    joined = joined.join(broadcast_if_small(known), F.col("game_city") == F.col("_known"), "left")
-    same = (F.col("_prev_city") == F.col("game_city")) & F.col("_known").isNotNull()
-    return joined.withColumn(
-        "travel_distance", F.when(same, F.lit(0)).otherwise(F.col("_miles")).cast("int")
-    ).drop("_prev_city", "_c1", "_c2", "_miles", "_known")
 
 
 def unmapped_venues(games: DataFrame, aliases: DataFrame, coords: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ checkpointed once to the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.ratings import INITIAL_RATING
 from matchform.operators import boxscores, matchup, players, ratings, rollup, timeseries, venues
-from matchform.session import materialize, work_dir
+from matchform.operators.model import ordered_positions
+from matchform.session import broadcast_if_small, materialize, work_dir
 from matchform.sources.sinks import truncate_load
 from matchform.sources.tables import DataSet
 
@@ -22,12 +24,18 @@ TEAM_SNAPSHOT_COLUMNS = [
 ]
 
 
-def player_game_rows(spark: SparkSession, data_dir: str, before=None) -> DataFrame:
-    """Wide player-game rows (every column later steps use), of games dated before ``before`` if given."""
+def player_game_rows(spark: SparkSession, data_dir: str, before=None, players_only: DataFrame | None = None) -> DataFrame:
+    """Wide player-game rows (every column later steps use), of games dated before ``before`` if given.
+
+    ``players_only`` (player_id) restricts both tables to some players before any other step.
+    """
     ds = DataSet(spark, data_dir)
     box, advanced = ds.box_scores, ds.advanced_stats
     if before is not None:
         box, advanced = box.where(F.col("date") < F.lit(before)), advanced.where(F.col("game_date") < F.lit(before))
+    if players_only is not None:
+        chosen = broadcast_if_small(players_only)
+        box, advanced = (t.join(chosen, "player_id", "left_semi") for t in (box, advanced))
     return players.build_player_game(box, advanced)
 
 
@@ -69,6 +77,11 @@ def flag_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("date", "season", "player_id", "minutes", "season_mean_minutes", "is_absent")
 
 
+def absence_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absence flags that rest on games played later."""
+    return boxscores.absence_hindsight(boxscores.flag_absences(_lines(spark, data_dir)))
+
+
 def season_mean_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and mean minutes per player and season, zero-minute games included."""
     return boxscores.season_mean_minutes(_lines(spark, data_dir))
@@ -142,14 +155,14 @@ def elo_replay_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """City of each team game, from the games snapshot or imputed."""
     ds = DataSet(spark, data_dir)
-    tg = team_game_rows(spark, data_dir, keep=False)
+    tg = team_game_rows(spark, data_dir)
     return venues.add_game_venue(tg, ds.games, ds.city_aliases).select("game_id", "team_id", "is_home_game", "game_city")
 
 
 def travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miles travelled from the previous game's city within the season."""
     ds = DataSet(spark, data_dir)
-    tg = team_game_rows(spark, data_dir, keep=False)
+    tg = team_game_rows(spark, data_dir)
     v = venues.add_game_venue(tg, ds.games, ds.city_aliases)
     return venues.add_travel_distance(v, ds.city_coords).select("game_id", "team_id", "date", "travel_distance")
 
@@ -244,20 +257,23 @@ def rating_board(spark: SparkSession, data_dir: str) -> DataFrame:
     tf = tg.join(ratings.pre_game_ratings(tg), ["game_id", "team_id"], "left")
     tf = timeseries.add_season_day(timeseries.add_win_streak(tf))
     snap = team_snapshot_rows(tf)
-    return snap.select(
-        F.row_number().over(_by_team_id()).cast("int").alias("position"),
-        "season", "team_id", "team_name", "season_elo",
+    return ordered_positions(snap, ["team_id"]).select(
+        (F.col("_pos") + 1).cast("int").alias("position"), "season", "team_id", "team_name", "season_elo"
     )
 
 
-def _by_team_id():
-    # One row per team: a single ordered partition of a table bounded by the number of teams.
-    return Window.orderBy("team_id")
-
-
 def team_ratings_current(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Every team's current all-time and season rating, folded forward from stored ratings."""
+    """Every team's current all-time and season rating, folded forward from stored ratings.
+
+    A team whose games all lack an opponent's row has the initial ratings and no rated game.
+    """
     tg = team_game_rows(spark, data_dir)
     path = store or f"{work_dir(spark, 'ratings')}/ratings"
-    state = ratings.RatingStore(spark, path).update(tg)
-    return state.select("team_id", "season", "elo", "season_elo", "games_rated")
+    state = ratings.RatingStore(spark, path).update(tg).withColumnRenamed("season", "_rated")
+    teams = tg.where("game_won IS NOT NULL").groupBy("team_id").agg(F.max("season").alias("season"))
+    start = F.lit(INITIAL_RATING)
+    return teams.join(state, "team_id", "left").select(
+        "team_id", "season", F.coalesce("elo", start).alias("elo"),
+        F.when(F.col("_rated") == F.col("season"), F.col("season_elo")).otherwise(start).alias("season_elo"),
+        F.coalesce("games_rated", F.lit(0)).cast("long").alias("games_rated"),
+    )

@@ -125,6 +125,11 @@ def train_outcome_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return model.score(loaded, held_out).select("game_id", "split", "home_team_won", "probability", "prediction")
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual home wins of the held-out games, per band of probability."""
+    return model.calibration(train_outcome_model(spark, data_dir))
+
+
 def tune_outcome_model(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Grid search by three-fold cross-validated accuracy; the best candidate is refit on train."""
     tg = fp.team_game_rows(spark, data_dir)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators import players, reports
+from matchform.operators import boxscores, players, reports, venues
 from matchform.plans import features
 from matchform.sources.sinks import VersionedTable
-from matchform.sources.tables import DataSet
+from matchform.sources.tables import DataSet, bound_query
 
 DEFAULT_AS_OF = "2024-01-15"
 
@@ -61,3 +63,35 @@ def upsert_into(spark: SparkSession, table_path: str, updates: DataFrame, key: s
     stored = table.current()
     merged = updates if stored is None else reports.upsert(stored, updates.select(*stored.columns), key)
     return table.commit(merged)
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game sides whose player points don't add up to the final score, to fetch their box scores again."""
+    return boxscores.score_reconciliation(DataSet(spark, data_dir).box_scores)
+
+
+def schedule_strain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles travelled and games on consecutive days, per team and season, from the listed games."""
+    ds = DataSet(spark, data_dir)
+    past = ds.past_games.join(ds.games.select("id"), "id", "left_anti")
+    return venues.schedule_strain(ds.games.unionByName(past), ds.city_aliases, ds.city_coords)
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected final wins of every team this season."""
+    return reports.season_projection(DataSet(spark, data_dir).games, features.team_ratings_current(spark, data_dir))
+
+
+#: Games of a kind within a range of dates.
+GAMES_BETWEEN = """
+SELECT id AS game_id, date, home_team_full_name AS home_team, visitor_team_full_name AS away_team,
+       home_team_score, visitor_team_score
+FROM past_games WHERE postseason = :postseason AND date >= :from_date AND date < :end_date
+"""
+
+
+def run_bound_query(spark: SparkSession, data_dir: str, text: str = GAMES_BETWEEN, values: dict | None = None) -> DataFrame:
+    """Answer a query given as SQL text with named values; by default the postseason games of 2022."""
+    if values is None and text == GAMES_BETWEEN:
+        values = {"postseason": True, "from_date": dt.date(2022, 1, 1), "end_date": dt.date(2023, 1, 1)}
+    return bound_query(spark, data_dir, text, values or {})

@@ -27,4 +27,6 @@ def upcoming_team_ids(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 def injured_team_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team, injured roster players and their summed latest importance."""
     ds = DataSet(spark, data_dir)
-    return sched.injured_team_load(ds.active_players, ds.player_injuries, fp.player_game_rows(spark, data_dir))
+    injured = ds.player_injuries.select("player_id").distinct()
+    history = fp.player_game_rows(spark, data_dir, players_only=injured)
+    return sched.injured_team_load(ds.active_players, ds.player_injuries, history)

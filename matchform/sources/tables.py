@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators.players import ADVANCED_METRICS
 
 # The tables of the data set, by name.
 FACT_TABLES = ("box_scores", "advanced_stats")
+HISTORY_TABLES = ("past_games", "predictions")
 SNAPSHOT_TABLES = ("games", "active_players", "player_injuries")
 LANDED_TABLES = ("box_score_docs", "advanced_stat_pages")
 MARKET_TABLES = ("betting_odds",)
@@ -49,6 +52,22 @@ class DataSet:
         return read_table(self.spark, self.root, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ALL_TABLES:
+        if name in ALL_TABLES + HISTORY_TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def bound_query(spark: SparkSession, root: str, text: str, values: dict) -> DataFrame:
+    """Rows of a SELECT over the tables in ``root``, which it calls by their names.
+
+    Each ``:name`` in the text takes its value from ``values``. Values are bound as literals and never
+    become part of the text; a name without a value is an error, and so is any other kind of statement.
+    Filters reach the scans as in any other query. The views live in a session of their own.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for name in ALL_TABLES + HISTORY_TABLES:
+        if re.search(rf"\b{name}\b", text, re.IGNORECASE):
+            read_table(own, root, name).createOrReplaceTempView(name)
+    # as a subquery, the text can only be a query
+    return own.sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n)", args=values)
