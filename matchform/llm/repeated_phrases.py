@@ -1,21 +1,24 @@
 """Removing passages that an earlier document already has, with phrase automata.
 
 A window is 13 consecutive words. Windows that hold the same words also hold the same smallest hash of
-six words in a row, their anchor. Only anchors that occur in several documents can belong to repeated
-windows, so only the passages around those leave their documents. Of equal texts only the first is
-looked at; the others go whole. Passages with one anchor meet in one shard. There the repeated windows
-are compiled into an Aho-Corasick automaton, which then finds every occurrence in the shard's passages.
+six words in a row, their anchor. Only anchors that different texts share can belong to repeated
+windows, so only the passages around those leave their documents. Of equal texts only the first
+counts; the others go whole. Passages with one anchor meet in one shard. There the recurring windows
+are confirmed by their hashes and compiled into an Aho-Corasick automaton, which then reads all of the
+shard's passages and locates every occurrence.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +34,9 @@ COMMON = 1000
 SHARD_PASSAGES = 20_000
 #: Passages, and anchors, that a task holds before it hands them on.
 MOST_TOLD, MOST_COUNTED = 150_000, 2_000_000
+#: Size in bits of the tables that tell tasks which anchors are shared; 8 MB each. The fuller they get, the more
+#: passages are sent in vain, but none is missed.
+_BITS, _SEGMENT = 1 << 26, 1 << 19
 #: A word in UTF-8, between the same white space as words() knows.
 _WORD = re.compile(rb"[^ \t-\r]+")
 
@@ -65,69 +71,100 @@ def _once_per_text(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray,
         at += len(part)
 
 
-def _repeated_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """(anchor, documents) of every anchor that several documents have.
+def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
+    """(anchor, documents) of every anchor that two different texts have.
 
-    Tasks count what they hold and send one row for each bucket, with 4 bytes an anchor.
+    Tasks add up what they hold and send one row for each bucket. A text is known by its checksum and length.
     """
+    columns = ["low", "documents", "least", "most"]
 
     def run(batches):
-        def counted(held):
-            anchor, documents = np.unique(np.concatenate(held), return_counts=True)
+        def added(held):
+            anchor, text = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(anchor)
+            anchor, text = anchor[order], text[order]
+            new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+            sums = [np.diff(new, append=len(anchor)), np.minimum.reduceat(text, new), np.maximum.reduceat(text, new)]
+            anchor = anchor[new]
             bucket, first = np.unique(anchor >> np.uint64(32), return_index=True)
             ends = pa.array(np.append(first, len(anchor)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(c.astype(np.uint32).view(np.int32))) for c in (anchor, documents)]
-            return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *lists], names=["bucket", "low", "documents"])
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c.astype(np.uint32).view(np.int32))) for c in (anchor, *sums)]
+            return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *lists], names=["bucket", *columns])
 
         held, size = [], 0
         for batch in batches:
-            for _, anchor in _once_per_text(batch.column(1), buckets):
-                held.append(anchor)
+            texts = batch.column(0)
+            names = np.array([zlib.crc32(raw := (t.as_py() or "").encode()) ^ len(raw) for t in texts], np.uint32)
+            for row, anchor in _once_per_text(texts, buckets):
+                held.append((anchor, names[row]))
                 size += len(anchor)
                 if size > MOST_COUNTED:
-                    yield counted(held)
+                    yield added(held)
                     held, size = [], 0
         if size:
-            yield counted(held)
+            yield added(held)
 
     return (
-        docs.select("id", "text")
-        .mapInArrow(run, "bucket int, low array<int>, documents array<int>")
+        docs.select("text")
+        .mapInArrow(run, "bucket int, " + ", ".join(f"{c} array<int>" for c in columns))
         .repartition("bucket")
-        .select("bucket", F.inline(F.arrays_zip("low", "documents")))
+        .select("bucket", F.inline(F.arrays_zip(*columns)))
         .groupBy("bucket", "low")
-        .agg(F.sum("documents").alias("documents"))
-        .where("documents > 1")
+        .agg(F.sum("documents").alias("documents"), F.min("least").alias("least"), F.max("most").alias("most"), F.min("most").alias("_a"), F.max("least").alias("_b"))
+        .where("least <> most OR _a <> _b OR least <> _a")
         .select(F.expr("shiftleft(bigint(bucket), 32) | (bigint(low) & 4294967295)").alias("anchor"), "documents")
     )
 
 
-def _copies(docs: DataFrame) -> DataFrame:
-    """(id, copies, original), once for each id, of texts that occur several times; the original has the smallest id."""
-    named = docs.where("text IS NOT NULL").select("id", F.unhex(F.md5("text")).alias("name"))
-    groups = named.groupBy("name").agg(F.count("*").alias("copies"), F.min("id").alias("original")).where("copies > 1")
-    return named.join(groups, "name").select("id", "copies", "original").dropDuplicates(["id"])
+def _place(anchor: np.ndarray) -> np.ndarray:
+    return (mix(anchor) & np.uint64(_BITS - 1)).astype(np.int64)
 
 
-def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
-    """(id, anchor) of every document, each anchor once."""
+def _anchor_tables(anchors_found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two bit tables of fixed size: anchors that texts share, and those in over ``COMMON`` documents."""
 
-    def run(batches):
+    def place(batches):
         for batch in batches:
-            for row, anchor in _once_per_text(batch.column(1), buckets):
-                ids = batch.column(0).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor.view(np.int64))], names=["id", "anchor"])
+            at = _place(batch.column(0).to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(at // _SEGMENT), pa.array(at % _SEGMENT), pa.array(batch.column(1).to_numpy() > COMMON)],
+                names=["segment", "bit", "common"],
+            )
 
-    return docs.select("id", "text").mapInArrow(run, "id long, anchor long")
+    def fill(part: pa.Table) -> pa.Table:
+        bit, common = part.column("bit").to_numpy(), part.column("common").to_numpy()
+        tables = []
+        for chosen in (bit, bit[common]):
+            bits = np.zeros(_SEGMENT, bool)
+            bits[chosen] = True
+            tables.append(pa.array([np.packbits(bits).tobytes()], pa.binary()))
+        return pa.Table.from_arrays([part.column("segment").slice(0, 1), *tables], names=["segment", "shared", "common"])
 
+    places = anchors_found.mapInArrow(place, "segment long, bit long, common boolean").distinct()
+    rows = places.groupBy("segment").applyInArrow(fill, "segment long, shared binary, common binary").collect()
+    out = np.zeros((2, _BITS // _SEGMENT, _SEGMENT // 8), np.uint8)
+    for r in rows:  # at most one for each segment
+        out[:, r.segment] = np.frombuffer(r.shared, np.uint8), np.frombuffer(r.common, np.uint8)
+    return out[0].ravel(), out[1].ravel()
 
-def _passages(docs: DataFrame, buckets: int) -> DataFrame:
-    """Two kinds of rows: places of passages around repeated anchors, and those passages.
+
+def _marked(table: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """(id, copies, original), once for each id, of texts that occur several times; the original has the smallest id."""
+    named = docs.where("text IS NOT NULL").select("id", F.unhex(F.md5("text")).alias("name"))
+    groups = named.groupBy("name").agg(F.count("*").alias("copies"), F.min("id").alias("original")).where("copies > 1")
+    return named.join(groups, "name").select("id", "copies", "original").dropDuplicates(["id"])
+
+
+def _passages(docs: DataFrame, buckets: int, tables: Broadcast) -> DataFrame:
+    """Two kinds of rows: places of passages around shared anchors, and those passages.
 
     Places have ``at``, the first word, and the passage's digest. The passages themselves come once
     for each task, with the smallest and the largest document there, so that one that many documents
-    share is not sent along with each. ``docs`` has id, text, and the document's repeated and common
-    anchors.
+    share is not sent along with each. ``tables`` are the ``_anchor_tables``.
     """
     schema = "id long, at long, passage binary, anchor long, low long, high long, words string"
 
@@ -146,13 +183,9 @@ def _passages(docs: DataFrame, buckets: int) -> DataFrame:
                 offset += len(part)
                 found, start, anchor = anchors(part, buckets)
                 row = found.row[start]
-                marked = {}
-                for name in ("repeated", "common"):
-                    lists = here.column(name)
-                    owner = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()).astype(np.uint64)
-                    marked[name] = np.isin(mix(anchor + row.astype(np.uint64)), mix(lists.flatten().to_numpy().view(np.uint64) + owner))
-                key = np.where(marked["common"], ngrams(found.hash, WINDOW)[start], anchor).view(np.int64)
-                chosen = np.flatnonzero(marked["repeated"])
+                shared, common = (_marked(t, _place(anchor)) for t in tables.value)
+                key = np.where(common, ngrams(found.hash, WINDOW)[start], anchor).view(np.int64)
+                chosen = np.flatnonzero(shared)
                 if not len(chosen):
                     continue
                 joined = np.zeros(len(chosen), bool)
@@ -183,38 +216,48 @@ def _passages(docs: DataFrame, buckets: int) -> DataFrame:
         if told:
             yield table([(None, None, name, *about) for name, about in told.items()])
 
-    return docs.select("id", "text", "repeated", "common").mapInArrow(run, schema)
+    return docs.select("id", "text").mapInArrow(run, schema)
+
+
+def recurring(coded: list[np.ndarray], owners: np.ndarray, shared: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct windows that several documents have, and the smallest owner of each.
+
+    ``coded`` has the passages as word numbers, ``owners`` the smallest document with each, ``shared``
+    whether others have it too; a passage may come several times, from different documents.
+    """
+    flat = np.concatenate(coded)
+    row = np.repeat(np.arange(len(coded)), [len(c) for c in coded])
+    start = np.flatnonzero(inside_text(row, WINDOW))
+    keys = mix(ngrams(mix(flat.astype(np.uint64) + np.uint64(1)), WINDOW)[start])
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
+    owner = owners[row[start[order]]]
+    least, most = np.minimum.reduceat(owner, new), np.maximum.reduceat(owner, new)
+    several = np.logical_or.reduceat(shared[row[start[order]]], new) | (least < most)
+    at = start[order[new[several]]]
+    return [flat[a : a + WINDOW] for a in at.tolist()], least[several]
 
 
 def locate(passages: list[str], owners: list[int], shared: list[bool]) -> Iterator[list[int | None]]:
-    """For each passage, and each of its windows: the smallest owner of that window, NULL unless it is repeated.
+    """For each passage, and each of its windows: the smallest owner of that window, None unless it recurs.
 
-    ``owners`` has the smallest document with the passage, ``shared`` whether others have it too; a
-    passage may come several times, from different documents. Each
-    distinct word becomes one character, so that a window is a pattern of 13 characters.
+    Each distinct word becomes one character, so that a window is a pattern of 13 characters.
     """
-    letter: dict[str, str] = {}
-    coded = []
-    for passage in passages:
-        # numbered from 0xE000, past the surrogates
-        coded.append("".join([letter.setdefault(w, chr(0xE000 + len(letter))) for w in passage.split(" ")]))
-    first: dict[str, int] = {}
-    repeated: set[str] = set()
-    for text, owner, several in zip(coded, owners, shared):
-        for i in range(len(text) - WINDOW + 1):
-            window = text[i : i + WINDOW]
-            known = first.get(window)
-            if known is not None or several:
-                repeated.add(window)
-            first[window] = owner if known is None else min(known, owner)
+    number: dict[str, int] = {}
+    coded = [np.array([number.setdefault(w, len(number)) for w in p.split(" ")], np.uint32) for p in passages]
+    windows, first = recurring(coded, np.array(owners, np.int64), np.array(shared, bool))
+
+    def text(words: np.ndarray) -> str:
+        return (words + np.uint32(0xE000)).tobytes().decode("utf-32-le")  # past the surrogates
+
     automaton = ahocorasick.Automaton()
-    for window in repeated:
-        automaton.add_word(window, first[window])
+    for window, owner in zip(windows, first.tolist()):
+        automaton.add_word(text(window), owner)
     automaton.make_automaton()
-    for text in coded:
-        found: list[int | None] = [None] * (len(text) - WINDOW + 1)
-        if repeated:
-            for end, owner in automaton.iter(text):
+    for words in coded:
+        found: list[int | None] = [None] * (len(words) - WINDOW + 1)
+        if windows:
+            for end, owner in automaton.iter(text(words)):
                 found[end - WINDOW + 1] = owner
         yield found
 
@@ -312,24 +355,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     text has no words. Keys are integers; a row that comes several times comes out as often.
     """
     spark = docs.sparkSession
-    others = [F.col(c) for c in docs.columns if c not in (key, text)]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (key, text)]
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("carried"))
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    copies = _copies(docs)
-    # an anchor in more documents than a text has copies is also in another text
-    marks = (
-        _seeds(docs, buckets)
-        .join(_repeated_anchors(docs, buckets), "anchor")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("anchor", "documents")).alias("found"))
-        .join(copies, "id", "left")
-        .where("original IS NULL OR original = id")
-        .withColumn("found", F.expr("filter(found, f -> f.documents > coalesce(copies, 1))"))
-        .where("size(found) > 0")
-        .select("id", F.col("found.anchor").alias("repeated"), F.expr(f"filter(found, f -> f.documents > {COMMON}).anchor").alias("common"))
-    )
+    tables = spark.sparkContext.broadcast(_anchor_tables(_shared_anchors(docs, buckets)))
     path = f"{work_dir(spark, 'passages')}/rows"
-    _passages(docs.join(marks, "id"), buckets).write.option("compression", "zstd").parquet(path)
+    _passages(docs, buckets, tables).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     hits = (
         stored.where("at IS NOT NULL")
@@ -339,5 +370,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", "owners")).alias("hits"))
     )
-    copied = copies.where("id > original").select("id", F.lit(True).alias("copied"))
-    return _without(docs.join(hits, "id", "left").join(copied, "id", "left")).withColumnRenamed("id", key)
+    copied = _copies(docs).where("id > original").select("id", F.lit(True).alias("copied"))
+    # merged at every size, so that the texts are shuffled once and never held back for a small table
+    found = hits.join(copied, "id", "full").hint("merge")
+    return _without(docs.join(found, "id", "left")).withColumnRenamed("id", key)
