@@ -76,7 +76,7 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     Tasks add up what they hold and send one row for each bucket. A text is known by its checksum and length.
     """
-    columns = ["low", "documents", "least", "most"]
+    columns = ["low", "documents", "least", "apart"]  # apart: largest checksum XOR least, mostly 0
 
     def run(batches):
         def added(held):
@@ -84,7 +84,8 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             order = np.argsort(anchor)
             anchor, text = anchor[order], text[order]
             new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-            sums = [np.diff(new, append=len(anchor)), np.minimum.reduceat(text, new), np.maximum.reduceat(text, new)]
+            least = np.minimum.reduceat(text, new)
+            sums = [np.diff(new, append=len(anchor)), least, least ^ np.maximum.reduceat(text, new)]
             anchor = anchor[new]
             bucket, first = np.unique(anchor >> np.uint64(32), return_index=True)
             ends = pa.array(np.append(first, len(anchor)).astype(np.int32))
@@ -110,8 +111,8 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         .repartition("bucket")
         .select("bucket", F.inline(F.arrays_zip(*columns)))
         .groupBy("bucket", "low")
-        .agg(F.sum("documents").alias("documents"), F.min("least").alias("least"), F.max("most").alias("most"), F.min("most").alias("_a"), F.max("least").alias("_b"))
-        .where("least <> most OR _a <> _b OR least <> _a")
+        .agg(F.sum("documents").alias("documents"), F.min("least").alias("_a"), F.max("least").alias("_b"), F.bit_or("apart").alias("_apart"))
+        .where("_a <> _b OR _apart <> 0")
         .select(F.expr("shiftleft(bigint(bucket), 32) | (bigint(low) & 4294967295)").alias("anchor"), "documents")
     )
 
@@ -219,47 +220,48 @@ def _passages(docs: DataFrame, buckets: int, tables: Broadcast) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
-def recurring(coded: list[np.ndarray], owners: np.ndarray, shared: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct windows that several documents have, and the smallest owner of each.
+def recurring(keys: np.ndarray, owner: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct window that several documents have first stands, and its smallest owner.
 
-    ``coded`` has the passages as word numbers, ``owners`` the smallest document with each, ``shared``
-    whether others have it too; a passage may come several times, from different documents.
+    ``keys`` has the hash of each window, ``owner`` the smallest document with its passage, ``shared``
+    whether others have that passage too.
     """
-    flat = np.concatenate(coded)
-    row = np.repeat(np.arange(len(coded)), [len(c) for c in coded])
-    start = np.flatnonzero(inside_text(row, WINDOW))
-    keys = mix(ngrams(mix(flat.astype(np.uint64) + np.uint64(1)), WINDOW)[start])
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     order = np.argsort(keys, kind="stable")
-    new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-    owner = owners[row[start[order]]]
+    keys, owner, shared = keys[order], owner[order], shared[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     least, most = np.minimum.reduceat(owner, new), np.maximum.reduceat(owner, new)
-    several = np.logical_or.reduceat(shared[row[start[order]]], new) | (least < most)
-    at = start[order[new[several]]]
-    return [flat[a : a + WINDOW] for a in at.tolist()], least[several]
+    several = np.logical_or.reduceat(shared, new) | (least < most)
+    return order[new[several]], least[several]
 
 
-def locate(passages: list[str], owners: list[int], shared: list[bool]) -> Iterator[list[int | None]]:
-    """For each passage, and each of its windows: the smallest owner of that window, None unless it recurs.
+def locate(passages: pa.Array, owners: np.ndarray, shared: np.ndarray) -> pa.ListArray:
+    """For each passage, and each of its windows: the smallest owner of that window, NULL unless it recurs.
 
-    Each distinct word becomes one character, so that a window is a pattern of 13 characters.
+    Each distinct word becomes one character, so that a window is a pattern of 13 characters. The
+    automaton reads all passages as one text, with a mark between two of them.
     """
-    number: dict[str, int] = {}
-    coded = [np.array([number.setdefault(w, len(number)) for w in p.split(" ")], np.uint32) for p in passages]
-    windows, first = recurring(coded, np.array(owners, np.int64), np.array(shared, bool))
-
-    def text(words: np.ndarray) -> str:
-        return (words + np.uint32(0xE000)).tobytes().decode("utf-32-le")  # past the surrogates
-
+    found = words(passages)
+    _, number = np.unique(found.hash, return_inverse=True)
+    start = np.flatnonzero(inside_text(found.row, WINDOW))
+    keys = mix(ngrams(found.hash, WINDOW)[start])
+    row = found.row[start]
+    at, least = recurring(keys, owners[row], shared[row])
+    letters = np.insert(number + 0xE001, found.first[1:-1], 0xE000).astype(np.uint32)  # past the surrogates
+    text = letters.tobytes().decode("utf-32-le")
+    place = start + row  # one mark stands before each passage but the first
     automaton = ahocorasick.Automaton()
-    for window, owner in zip(windows, first.tolist()):
-        automaton.add_word(text(window), owner)
+    for begin, owner in zip(place[at].tolist(), least.tolist()):
+        automaton.add_word(text[begin : begin + WINDOW], owner)
     automaton.make_automaton()
-    for words in coded:
-        found: list[int | None] = [None] * (len(words) - WINDOW + 1)
-        if windows:
-            for end, owner in automaton.iter(text(words)):
-                found[end - WINDOW + 1] = owner
-        yield found
+    hits = np.array(list(automaton.iter(text)) if len(at) else [], np.int64).reshape(-1, 2)
+    owner = np.zeros(len(start), np.int64)
+    missing = np.ones(len(start), bool)
+    window = np.searchsorted(place, hits[:, 0] - WINDOW + 1)
+    owner[window], missing[window] = hits[:, 1], False
+    first = np.searchsorted(row, np.arange(len(passages) + 1))
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(owner, mask=missing))
 
 
 def _located(passages: DataFrame) -> DataFrame:
@@ -267,18 +269,16 @@ def _located(passages: DataFrame) -> DataFrame:
 
     def run(batches):
         def shard(tables):
-            table = pa.concat_tables(tables)
-            texts = table.column("words").to_pylist()
-            low, high = table.column("low").to_pylist(), table.column("high").to_pylist()
-            found = list(locate(texts, low, [a < b for a, b in zip(low, high)]))
-            once = dict(zip(reversed(texts), reversed(range(len(texts)))))  # several tasks may send one passage
-            keep = [i for i in sorted(once.values()) if any(o is not None for o in found[i])]
-            return pa.RecordBatch.from_pydict(
-                {
-                    "passage": table.column("passage").take(pa.array(keep, pa.int64())).combine_chunks(),
-                    "owners": pa.array([found[i] for i in keep], pa.list_(pa.int64())),
-                }
-            )
+            # several tasks may send one passage
+            rows = pa.concat_tables(tables).group_by("passage", use_threads=False)
+            table = rows.aggregate([("words", "first"), ("low", "min"), ("high", "max")])
+            low, high = table.column("low_min").to_numpy(), table.column("high_max").to_numpy()
+            owners = locate(table.column("words_first").combine_chunks(), low, low < high)
+            known = np.concatenate([[0], np.cumsum(owners.values.is_valid().to_numpy(zero_copy_only=False))])
+            ends = owners.offsets.to_numpy()
+            keep = pa.array(np.flatnonzero(known[ends[1:]] > known[ends[:-1]]))
+            names = table.column("passage").combine_chunks()
+            return pa.RecordBatch.from_arrays([names.take(keep), owners.take(keep)], names=["passage", "owners"])
 
         held, size = [], 0
         for group in runs(batches, ["anchor"]):
@@ -308,6 +308,24 @@ def cut(text: bytes, gone: np.ndarray) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+def _removed(rows: pa.RecordBatch, texts: pa.Array) -> tuple[list[int], np.ndarray]:
+    """Where the words of each text start among all words, and whether each word lies in an earlier document's window."""
+    first = words(texts).first
+    hits = rows.column("hits")
+    lists = hits.flatten()
+    doc = np.repeat(np.arange(len(texts)), hits.value_lengths().fill_null(0).to_numpy())
+    owners = lists.field("owners")
+    size = owners.value_lengths().to_numpy()
+    owner = owners.flatten()
+    # windows of one hit follow each other
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    window = np.repeat(first[doc] + lists.field("at").to_numpy(), size) + step
+    earlier = owner.fill_null(np.iinfo(np.int64).max).to_numpy() < np.repeat(rows.column("id").to_numpy(zero_copy_only=False)[doc], size)
+    window = window[earlier]
+    edge = np.bincount(window, minlength=first[-1] + 1) - np.bincount(window + WINDOW, minlength=first[-1] + 1)
+    return first.tolist(), np.cumsum(edge)[: first[-1]] > 0
+
+
 def _without(docs: DataFrame) -> DataFrame:
     """Take the found windows out of the texts."""
     added = StructType.fromDDL("n_words long, n_removed long, kept_sha256 string, kept_text string")
@@ -320,21 +338,15 @@ def _without(docs: DataFrame) -> DataFrame:
                 here = batch.slice(offset, len(part))
                 offset += len(part)
                 rows = []
-                ids, found, copied = (here.column(c).to_pylist() for c in ("id", "hits", "copied"))
-                for key, text, hits, copy in zip(ids, part.to_pylist(), found, copied):
+                first, removed = _removed(here, part)
+                copied = here.column("copied").to_pylist()
+                for text, copy, a, b in zip(part.to_pylist(), copied, first, first[1:]):
                     raw = (text or "").encode()
                     each = raw.split()  # splits at the same white space as words()
                     n, left = len(each), text
                     if copy and n >= WINDOW:
                         each, left = [], ""
-                    elif hits:
-                        gone = np.zeros(n + 1, np.int64)
-                        for hit in hits:
-                            for i, owner in enumerate(hit["owners"]):
-                                if owner is not None and owner < key:
-                                    gone[hit["at"] + i] += 1
-                                    gone[hit["at"] + i + WINDOW] -= 1
-                        gone = np.cumsum(gone)[:n] > 0
+                    elif (gone := removed[a:b]).any():
                         each = [w for w, g in zip(each, gone.tolist()) if not g]
                         left = cut(raw, gone).decode() if each else ""
                     rows.append((n, n - len(each), hashlib.sha256(b" ".join(each)).hexdigest(), left))
