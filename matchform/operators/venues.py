@@ -70,10 +70,11 @@ def add_trip_miles(df: DataFrame, start: str, end: str, coords: DataFrame) -> Da
 
     Only trips that were made are measured. The coordinate table is broadcast when its size allows.
     """
+    columns = df.columns
     for column, suffix in ((start, "1"), (end, "2")):
         place = coords.select(F.col("city").alias(column), F.col("lat").alias(f"_lat{suffix}"), F.col("lon").alias(f"_lon{suffix}"))
         df = df.join(broadcast_if_small(place), column, "left")
-    return add_geodesic_miles(df, "_lat1", "_lon1", "_lat2", "_lon2", "miles").drop("_lat1", "_lon1", "_lat2", "_lon2")
+    return add_geodesic_miles(df, "_lat1", "_lon1", "_lat2", "_lon2", "miles").select(*columns, "miles")
 
 
 def add_travel_distance(venues: DataFrame, coords: DataFrame) -> DataFrame:
