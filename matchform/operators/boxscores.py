@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.clock import clock_to_minutes
-from matchform.functions.text import blank_strings_to_null
+from matchform.functions.text import blank_strings_to_null, nan_to_null
 
 # Stored box-score columns, in stored order (fetched_at, the arrival instant, follows them).
 BOX_SCORE_COLUMNS = [
@@ -118,3 +118,55 @@ def score_reconciliation(box: DataFrame) -> DataFrame:
     return games.select("date", "home_team_id", "visitor_team_id", F.inline("sides")).where(
         "final_score IS NOT NULL AND player_points <> final_score"
     ).withColumn("missing_points", (F.col("final_score") - F.col("player_points")).cast("int"))
+
+
+def absence_spells(flagged: DataFrame) -> DataFrame:
+    """Each run of games a player missed in a row within a season, and the date of the return.
+
+    Only games with a line of the player count. ``returned`` is NULL if the season has no later line.
+    """
+    season = Window.partitionBy("player_id", "season").orderBy("date")
+    absent = F.coalesce("is_absent", F.lit(False))
+    # absences with as many appearances before them belong to one spell
+    lines = flagged.withColumns({"_played": F.count_if(~absent).over(season), "_next": F.lead("date").over(season)})
+    return lines.where(absent).groupBy("player_id", "season", "_played").agg(
+        F.min("date").alias("first_missed"),
+        F.max("date").alias("last_missed"),
+        F.count("*").alias("games_missed"),
+        F.max_by("_next", "date").alias("returned"),
+    ).drop("_played")
+
+
+#: Numbers of a box-score line that a later delivery may correct.
+CORRECTABLE = ["home_score", "visitor_score", *BOX_SCORE_COLUMNS[BOX_SCORE_COLUMNS.index("fgm"):]]
+
+
+def settled_numbers(landed: DataFrame) -> DataFrame:
+    """Per (date, player_id), each correctable number that all landed lines with a value agree on, else NULL."""
+    known = landed.dropna(subset=["date", "player_id"]).select("date", "player_id", *[nan_to_null(F.col(c)).alias(c) for c in CORRECTABLE])
+    return known.groupBy("date", "player_id").agg(
+        *[F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in CORRECTABLE]
+    )
+
+
+def corrections(box: DataFrame, settled: DataFrame) -> DataFrame:
+    """One row per stored number that differs from its settled value. A missing number differs from any."""
+    new = settled.withColumnsRenamed({c: f"_new_{c}" for c in CORRECTABLE})
+    lines = box.select("date", "player_id", *CORRECTABLE).join(new, ["date", "player_id"])
+    fields = [
+        F.struct(
+            F.lit(c).alias("field"),
+            nan_to_null(F.col(c)).cast("double").alias("stored_value"),
+            F.col(f"_new_{c}").cast("double").alias("landed_value"),
+        )
+        for c in CORRECTABLE
+    ]
+    differs = "landed_value IS NOT NULL AND NOT (stored_value <=> landed_value)"
+    return lines.select("date", "player_id", F.inline(F.array(*fields))).where(differs).distinct()
+
+
+def corrected(box: DataFrame, settled: DataFrame) -> DataFrame:
+    """``box`` with every settled number in place of the stored one; all other values stay as they are."""
+    new = settled.select("date", "player_id", F.struct(*CORRECTABLE).alias("_new"))
+    lines = box.join(new, ["date", "player_id"], "left")
+    return lines.withColumns({c: F.coalesce(F.col(f"_new.{c}"), F.col(c)) for c in CORRECTABLE}).select(*box.columns)

@@ -14,10 +14,11 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.functions.ratings import elo_expected
 from matchform.operators import boosting
 from matchform.operators.matchup import MODEL_FEATURES
 from matchform.session import materialize
@@ -234,6 +235,66 @@ def score(model: PipelineModel, games: DataFrame) -> DataFrame:
     )
 
 
+def season_backtest(games: DataFrame, params: dict | None = None, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Each season but the first, scored by a model fitted on all earlier ones, beside two simple rules.
+
+    ``elo_accuracy`` picks the side with the higher rating before the game, ``home_accuracy`` always the
+    home team. Only the list of seasons and their sizes reach the driver, which starts one fit for each.
+    """
+    sizes = {r.season: r["count"] for r in games.groupBy("season").count().collect()}
+    won = F.col("home_team_won") == 1
+
+    def share(pick):
+        return F.avg(F.coalesce(pick == won, F.lit(False)).cast("double"))
+
+    elo_pick = elo_expected(F.col("home_team_elo"), F.col("away_team_elo")) > 0.5
+    report = games.sparkSession.createDataFrame(
+        [], "season INT, train_games BIGINT, games BIGINT, model_accuracy DOUBLE, elo_accuracy DOUBLE, home_accuracy DOUBLE"
+    )
+    for season in sorted(sizes)[1:]:
+        fitted = train_model(games.where(F.col("season") < season), params, features)
+        known = sum(size for earlier, size in sizes.items() if earlier < season)
+        scored = score(fitted, games.where(F.col("season") == season)).groupBy("season").agg(
+            F.lit(known).cast("long").alias("train_games"), F.count("*").alias("games"),
+            share(F.col("probability") > 0.5).alias("model_accuracy"), share(elo_pick).alias("elo_accuracy"),
+            share(F.lit(True)).alias("home_accuracy"),
+        )
+        report = report.unionByName(scored)
+    return report
+
+
+def shuffled_importance(model: PipelineModel, games: DataFrame, features: list[str] = MODEL_FEATURES, deals: int = 5) -> DataFrame:
+    """Accuracy that ``model`` loses on ``games`` when the values of one feature are dealt out anew.
+
+    In each deal, every game takes the values of another game, drawn without replacement, one feature at
+    a time. All deals and features are scored in one pass over ``deals`` x ``features`` copies of each game.
+    """
+    won = F.col("home_team_won") == 1
+
+    def share(scored):
+        return F.avg((scored == won).cast("double"))
+
+    accuracy = score(model, games).agg(share(F.col("prediction") == 1).alias("test_accuracy"))
+    *preparation, classifier = model.stages
+    prepared = games
+    for stage in preparation:
+        prepared = stage.transform(prepared)
+    own = ordered_positions(prepared.select("game_id", "home_team_won", vector_to_array("features").alias("_own")), ["game_id"])
+    deal = F.explode(F.sequence(F.lit(1), F.lit(deals))).alias("_deal")
+    drawn = own.select("game_id", "home_team_won", "_own", deal).withColumn("_draw", F.xxhash64(F.lit(SEED), "_deal", "game_id"))
+    givers = own.select("_pos", F.col("_own").alias("_other"))
+    pairs = ordered_positions(drawn, ["_draw", "game_id"], ["_deal"]).join(givers, "_pos")
+    each = pairs.select("home_team_won", "_own", "_other", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))).alias("_i"))
+    mixed = F.transform("_own", lambda value, i: F.when(i == F.col("_i"), F.get("_other", F.col("_i"))).otherwise(value))
+    scored = classifier.transform(each.select("home_team_won", "_i", array_to_vector(mixed).alias("features")))
+    shuffled = scored.groupBy("_i").agg(share(vector_to_array("probability")[1] > 0.5).alias("shuffled_accuracy"))
+    names = F.array(*[F.lit(f) for f in features])
+    return shuffled.crossJoin(F.broadcast(accuracy)).select(
+        F.get(names, F.col("_i")).alias("feature"), "test_accuracy", "shuffled_accuracy",
+        (F.col("test_accuracy") - F.col("shuffled_accuracy")).alias("importance"),
+    )
+
+
 def grid_candidates(grid: dict | None = None) -> list[dict]:
     """Every combination of the grid, in listed order (first setting varies slowest)."""
     grid = grid or GRID

@@ -96,3 +96,60 @@ def best_value_bets(ev: DataFrame) -> DataFrame:
         "game_id", "book", "side", "expected_value", "rank_in_game",
         (F.col("rank_in_game") == 1).alias("best"),
     )
+
+
+def model_against_market(schedule: DataFrame, predictions: DataFrame, market: DataFrame, even: float = 1e-6) -> DataFrame:
+    """Each scheduled game's stored pick beside the bookmakers' favourite, and whether they agree.
+
+    A game without a stored pick of one of its teams has no ``model_pick``, one priced within ``even``
+    of 0.5 no ``market_pick``. ``market`` is the result of :func:`market_home_probability`.
+    """
+    picks = predictions.select("game_id", "predicted_winner")
+    prices = market.select("game_id", "books", F.col("mean_fair_home").alias("market_home"))
+    joined = schedule.join(picks, "game_id", "left").join(prices, "game_id", "left")
+    winner, lead = F.col("predicted_winner"), F.col("market_home") - 0.5
+    out = joined.select(
+        "game_id", "date", "home_team", "away_team",
+        F.when(winner == F.col("home_team"), "home").when(winner == F.col("away_team"), "away").alias("model_pick"),
+        F.coalesce("books", F.lit(0)).cast("long").alias("books"),
+        "market_home",
+        F.when(lead > even, "home").when(lead < -even, "away").alias("market_pick"),
+    )
+    return out.withColumn("agree", F.col("model_pick") == F.col("market_pick"))
+
+
+def priced_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes of either side that have a price, sides normalised."""
+    named = quotes.withColumn("side", normalized_label(F.col("side")))
+    return named.where(F.col("side").isin(*SIDES) & (F.col("american_odds") != 0))
+
+
+def quote_extremes(quotes: DataFrame) -> DataFrame:
+    """Count, first, best and last price per game, book and side, of quotes that each occur once.
+
+    The result can be merged with that of other quotes; see :func:`merge_extremes`.
+    """
+    price = F.struct("quoted_at", "quote_id", "american_odds")
+    return quotes.groupBy("game_id", "book", "side").agg(
+        F.count("*").alias("quotes"),
+        F.min(price).alias("opening"),
+        F.max(F.struct(american_to_decimal(F.col("american_odds")).alias("decimal_odds"), "american_odds")).alias("best"),
+        F.max(price).alias("current"),
+    )
+
+
+def merge_extremes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The extremes of two sets of quotes that share none."""
+    return first.unionByName(second).groupBy("game_id", "book", "side").agg(
+        F.sum("quotes").alias("quotes"), F.min("opening").alias("opening"), F.max("best").alias("best"), F.max("current").alias("current")
+    )
+
+
+def odds_movement(extremes: DataFrame) -> DataFrame:
+    """Opening, best and current price, and how much likelier the side has become by its price."""
+    opening, current = F.col("opening.american_odds"), F.col("current.american_odds")
+    return extremes.select(
+        "game_id", "book", "side", "quotes",
+        opening.alias("opening_odds"), F.col("best.american_odds").alias("best_odds"), current.alias("current_odds"),
+        (implied_probability(american_to_decimal(current)) - implied_probability(american_to_decimal(opening))).alias("move"),
+    )

@@ -175,3 +175,30 @@ def absence_impact(player_game: DataFrame) -> DataFrame:
             F.sum(F.when(counted, F.col("player_importance"))), F.lit(0.0)
         ).alias("team_absent_impact"),
     )
+
+
+def results_without_player(player_game: DataFrame) -> DataFrame:
+    """Per season, team and player with an absence: the team's results with the player and without.
+
+    A tie is a win for neither side; games without both scores don't count. The scores of a game are
+    taken over all of its lines, on the partitioning by game that the rows already have.
+    """
+    game = Window.partitionBy("date", "home_team_id", "visitor_team_id")
+    keyed = player_game.where("game_id IS NOT NULL AND team_id IS NOT NULL")
+    ahead = F.min("home_score").over(game) - F.min("visitor_score").over(game)
+    lines = keyed.select(
+        "season", "team_id", "player_id", F.coalesce("is_absent", F.lit(False)).alias("_absent"),
+        F.when(F.col("team_id") == F.col("home_team_id"), ahead).otherwise(-ahead).alias("_margin"),
+    ).where("_margin IS NOT NULL")
+
+    def results(suffix: str, counted):
+        return [
+            F.count_if(counted).alias(f"games_{suffix}"),
+            F.count_if(counted & (F.col("_margin") > 0)).alias(f"wins_{suffix}"),
+            F.avg(F.when(counted, F.col("_margin"))).alias(f"margin_{suffix}"),
+        ]
+
+    grouped = lines.groupBy("season", "team_id", "player_id").agg(
+        *results("with", ~F.col("_absent")), *results("without", F.col("_absent"))
+    )
+    return grouped.where("games_without > 0")

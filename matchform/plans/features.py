@@ -82,6 +82,11 @@ def absence_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxscores.absence_hindsight(boxscores.flag_absences(_lines(spark, data_dir)))
 
 
+def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of games that a regular player missed in a row, and the return."""
+    return boxscores.absence_spells(boxscores.flag_absences(_lines(spark, data_dir)))
+
+
 def season_mean_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and mean minutes per player and season, zero-minute games included."""
     return boxscores.season_mean_minutes(_lines(spark, data_dir))

@@ -130,6 +130,18 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.calibration(train_outcome_model(spark, data_dir))
 
 
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model would have done in each past season, fitted on the seasons before it."""
+    return model.season_backtest(materialize(fp.matchup_features(spark, data_dir)))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_root: str | None = None) -> DataFrame:
+    """Accuracy that the trained model loses on the test games when one feature's values are shuffled."""
+    table = training_table(spark, data_dir)
+    fitted = fit_and_store(table, model_root or work_dir(spark, "models"), as_of)
+    return model.shuffled_importance(fitted, table.where(F.col("split") == "test"))
+
+
 def tune_outcome_model(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     """Grid search by three-fold cross-validated accuracy; the best candidate is refit on train."""
     tg = fp.team_game_rows(spark, data_dir)

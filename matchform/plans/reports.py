@@ -38,6 +38,11 @@ def player_form_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return players.current_form(lines, ds.active_players, ds.player_injuries)
 
 
+def results_without_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an absence costs: each team's results with a regular player and without, per season."""
+    return players.results_without_player(features.player_game_rows(spark, data_dir))
+
+
 def recent_player_pie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean impact estimate per player and team over the latest two seasons."""
     return reports.recent_player_pie(DataSet(spark, data_dir).advanced_stats)
