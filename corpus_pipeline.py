@@ -46,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the texts and place them in training windows; one row per piece of a document."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Tokenize the texts and place them in training windows of one language each; one row per piece of a document."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), by="lang")
 
 
 def _columns(docs: DataFrame) -> list:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from bisect import bisect_right, insort
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -131,7 +132,8 @@ class _Packer:
 
 
 def pack(
-    docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", end_id: int = 0, step_tokens: int = 65_536
+    docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", end_id: int = 0, step_tokens: int = 65_536,
+    by: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document: which window it lies in, where, and its ids.
 
@@ -140,7 +142,8 @@ def pack(
     ``context_size``, the window's tier; ``step_id``. Windows of one step share a tier and hold
     ``step_tokens`` tokens together, so that all steps cost the same. A document is its text's ids
     and then ``end_id``; NULL counts as empty text. Window and step numbers are unique across tasks
-    and repeat as long as the input's partitions do.
+    and repeat as long as the input's partitions do. Documents that differ in the column ``by`` never
+    share a window.
     """
     spark = docs.sparkSession
     spark.sparkContext.addFile(ranks_path)
@@ -152,7 +155,7 @@ def pack(
     )
 
     def run(batches):
-        encoder, packer = _encoder(name), _Packer()
+        encoder, packers = _encoder(name), defaultdict(_Packer)
         base = TaskContext.get().partitionId() << 33
         made = 0
         steps: dict[int, int] = {}  # tier: windows so far
@@ -184,11 +187,13 @@ def pack(
             for part in slices(batch.column(1)):
                 encoded = encoder.encode([t or "" for t in part.to_pylist()])
                 keys = batch.column(0).slice(at, len(part)).to_pylist()
+                groups = batch.column(2).slice(at, len(part)).to_pylist()
                 full = []
-                for doc, ids in zip(keys, encoded):
-                    full += ((TIERS[0], w) for w in packer.add(doc, np.append(ids, np.int32(end_id))))
-                yield from rows([*full, *packer.windows()])
+                for doc, ids, group in zip(keys, encoded, groups):
+                    full += ((TIERS[0], w) for w in packers[group].add(doc, np.append(ids, np.int32(end_id))))
+                yield from rows([*full, *(w for packer in packers.values() for w in packer.windows())])
                 at += len(part)
-        yield from rows(packer.windows(last=True))
+        yield from rows(w for packer in packers.values() for w in packer.windows(last=True))
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(run, schema)
+    group = F.col(by) if by else F.lit(None).cast("string")
+    return docs.select(F.col(key), F.col(text), group.alias("by")).mapInArrow(run, schema)

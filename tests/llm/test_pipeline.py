@@ -42,3 +42,15 @@ def test_stages_take_any_columns_and_no_rows(spark, docs, rows):
             assert shared in found[0]["text"] and shared not in found[1]["text"] and "hunter22" in found[1]["text"]
         if rows and name == "near_duplicates":
             assert {0, 1, 2} <= set(found)
+
+
+def test_identified_languages_keep_windows_apart(spark, docs):
+    texts = [prose(i, 60, "de" if i % 2 else "en") for i in range(40)]
+    # the last ten have to be identified
+    frame = docs(texts).selectExpr("*", "CASE WHEN doc_id < 30 THEN IF(doc_id % 2 = 1, 'de', 'en') END AS lang").coalesce(1)
+    known = corpus_pipeline.identify_language(spark, frame, "")
+    windows: dict[int, set] = {}
+    for r in corpus_pipeline.pack_windows(spark, known, "").collect():
+        windows.setdefault(r.sequence_id, set()).add(r.doc_id)
+    assert set().union(*windows.values()) == set(range(40)) and any(len(found) > 1 for found in windows.values())
+    assert all(len({doc % 2 for doc in found}) == 1 for found in windows.values())
