@@ -10,6 +10,7 @@ from matchform.plans import features, model
 JOBS = [
     model.chronological_split,
     model.split_summary,
+    model.stratified_folds,
 ]
 
 
