@@ -11,6 +11,7 @@ JOBS = [
     model.chronological_split,
     model.split_summary,
     model.stratified_folds,
+    model.classification_metrics,
 ]
 
 
