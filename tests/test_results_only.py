@@ -12,6 +12,7 @@ JOBS = [
     model.split_summary,
     model.stratified_folds,
     model.classification_metrics,
+    model.roc_auc,
 ]
 
 
