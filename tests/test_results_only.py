@@ -13,6 +13,7 @@ JOBS = [
     model.stratified_folds,
     model.classification_metrics,
     model.roc_auc,
+    features.team_ratings_current,
 ]
 
 
