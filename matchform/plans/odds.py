@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import odds
-from matchform.operators.schedule import upcoming_schedule
+from matchform.operators import schedule as sched
 from matchform.plans import model as model_plans
 from matchform.sources.tables import DataSet
 
@@ -39,7 +39,7 @@ def market_home_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_against_market(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The stored pick of each coming game beside the bookmakers' favourite."""
     ds = DataSet(spark, data_dir)
-    return odds.model_against_market(upcoming_schedule(ds.games, as_of), ds.predictions, market_home_probability(spark, data_dir))
+    return odds.model_against_market(sched.upcoming_schedule(ds.games, as_of), ds.predictions, market_home_probability(spark, data_dir))
 
 
 def expected_value(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
