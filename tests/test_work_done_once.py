@@ -34,3 +34,8 @@ def test_player_rows_are_shuffled_once_by_player_and_once_by_game(spark, small_d
     features.team_game_rows(spark, small_dir)
     [(_, plan)] = kept
     assert plan.count("Exchange hashpartitioning") == 3  # box scores, advanced stats, both joined
+
+
+def test_split_reads_the_tables_once(spark, small_dir, kept):
+    model.split_rows(spark, small_dir)
+    assert sum("FileScan" in plan for _, plan in kept) == 1
