@@ -39,3 +39,17 @@ def test_player_rows_are_shuffled_once_by_player_and_once_by_game(spark, small_d
 def test_split_reads_the_tables_once(spark, small_dir, kept):
     model.split_rows(spark, small_dir)
     assert sum("FileScan" in plan for _, plan in kept) == 1
+
+
+class _Fitting(Exception):
+    pass
+
+
+def test_scoring_upcoming_games_keeps_no_player_rows(spark, small_dir, kept, monkeypatch):
+    def stop(*_):
+        raise _Fitting
+
+    monkeypatch.setattr(model, "fit_and_store", stop)
+    with pytest.raises(_Fitting):
+        model.win_probability(spark, small_dir)
+    assert not any("player_id" in columns for columns, _ in kept)
