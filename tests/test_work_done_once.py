@@ -45,7 +45,7 @@ class _Fitting(Exception):
     pass
 
 
-def test_scoring_upcoming_games_keeps_no_player_rows(spark, small_dir, kept, monkeypatch):
+def test_upcoming_games_share_the_features_of_training(spark, small_dir, kept, monkeypatch):
     def stop(*_):
         raise _Fitting
 
@@ -53,3 +53,4 @@ def test_scoring_upcoming_games_keeps_no_player_rows(spark, small_dir, kept, mon
     with pytest.raises(_Fitting):
         model.win_probability(spark, small_dir)
     assert not any("player_id" in columns for columns, _ in kept)
+    assert sum("AS pace_rolling15" in plan for _, plan in kept) == 1
