@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from matchform.operators.matchup import MODEL_FEATURES
+from matchform.operators.model import fit_input, train_model
 from matchform.plans import features, model
 
 SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.debug.maxToStringFields": "1000"}
@@ -54,3 +56,28 @@ def test_upcoming_games_share_the_features_of_training(spark, small_dir, kept, m
         model.win_probability(spark, small_dir)
     assert not any("player_id" in columns for columns, _ in kept)
     assert sum("AS pace_rolling15" in plan for _, plan in kept) == 1
+
+
+def test_wide_player_rows_are_not_sorted_to_be_aggregated(spark, small_dir, kept):
+    features.team_game_rows(spark, small_dir)
+    [(_, plan)] = kept
+    assert "SortAggregate" not in plan
+
+
+def test_training_keeps_only_what_the_model_reads(spark, small_dir, kept):
+    table = model.training_table(spark, small_dir)
+    assert set(table.columns) == {"game_id", "date", "season", "home_team_won", "split", *MODEL_FEATURES}
+    kept.clear()
+    train_model(table.where("split = 'train'"), {"trees": 1})
+    assert [columns for columns, _ in kept] == [["game_id", "label", "features"]]
+
+
+def test_fitting_input_has_more_parts_for_more_games(spark, monkeypatch):
+    monkeypatch.setattr("matchform.operators.model.GAMES_PER_PARTITION", 10)
+    assert fit_input(spark.range(95).toDF("game_id")).rdd.getNumPartitions() == 10
+
+
+def test_equal_columns_are_sought_among_kept_pairs(spark, small_dir, kept):
+    features.collapse_equal_columns(spark, small_dir)
+    columns, _ = kept[-1]
+    assert {"home_team_elo", "away_team_elo"} <= set(columns)
