@@ -58,10 +58,15 @@ def test_upcoming_games_share_the_features_of_training(spark, small_dir, kept, m
     assert sum("AS pace_rolling15" in plan for _, plan in kept) == 1
 
 
-def test_wide_player_rows_are_not_sorted_to_be_aggregated(spark, small_dir, kept):
+def test_copies_are_found_without_aggregating_wide_rows(spark, small_dir, kept):
     features.team_game_rows(spark, small_dir)
     [(_, plan)] = kept
-    assert "SortAggregate" not in plan
+    assert plan.count("SortAggregate") == 2  # the sums per team, partial and final
+
+
+def test_results_carry_no_team_names(spark, small_dir, kept):
+    model.split_rows(spark, small_dir)
+    assert not any("min(home_team#" in plan for _, plan in kept)
 
 
 def test_training_keeps_only_what_the_model_reads(spark, small_dir, kept):
