@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchform.operators.matchup import MODEL_FEATURES
 from matchform.operators.model import fit_input, train_model
 from matchform.plans import features, model
+from matchform.session import joins_in_place, materialize
 
 SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.debug.maxToStringFields": "1000"}
 
@@ -86,3 +88,17 @@ def test_equal_columns_are_sought_among_kept_pairs(spark, small_dir, kept):
     features.collapse_equal_columns(spark, small_dir)
     columns, _ = kept[-1]
     assert {"home_team_elo", "away_team_elo"} <= set(columns)
+
+
+def test_tasks_stay_small_enough_to_sort_in_memory(spark):
+    first = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(first)
+    spark.conf.set(first, "false")
+    try:
+        with joins_in_place(spark):  # about 50 MB, which one task takes by default
+            parts = materialize(spark.range(3_000_000).select(F.rand(1).alias("x"), F.rand(2).alias("y")).repartition("x"))
+    finally:
+        spark.conf.set(first, before)
+    assert parts.rdd.getNumPartitions() > 1
+    assert spark.conf.get(size, None) is None
